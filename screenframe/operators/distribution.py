@@ -92,15 +92,15 @@ def score_histogram_by(df: DataFrame, key: str, k: int = HIST_BINS, column: str
     k_eff = 1 if lo == hi else k
     values = df.select(key, F.col(column).alias("x")).where(is_finite(F.col("x")))
     counts = histogram(values, k_eff, lo, width, keys=[key])
-    b = F.col("bin")
     grid = values.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(k_eff - 1))).alias("bin"))
-    hi_edge = F.lit(hi) if lo == hi else F.lit(lo) + (b + 1) * F.lit(width)
-    return grid.join(counts, [key, "bin"], "left").select(
-        key,
-        b.cast("int").alias("bin"),
-        (F.lit(lo) + b * F.lit(width)).alias("lo_edge"),
+    hi_edge = F.lit(hi) if lo == hi else F.lit(lo) + (grid["bin"] + 1) * F.lit(width)
+    cond = grid[key].eqNullSafe(counts[key]) & (grid["bin"] == counts["bin"])
+    return grid.join(counts, cond, "left").select(
+        grid[key].alias(key),
+        grid["bin"].cast("int").alias("bin"),
+        (F.lit(lo) + grid["bin"] * F.lit(width)).alias("lo_edge"),
         hi_edge.alias("hi_edge"),
-        F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce(counts["n"], F.lit(0)).alias("n"),
     )
 
 

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from screenframe.config import ESSENTIAL_THRESHOLD
 from screenframe.functions.cells import finite_or_null, is_finite
 
-SCORE = F.col("dependency_score")
 
 
 def _fraction(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den)
 
 
-def _finite_stats(score: Column = SCORE) -> list[Column]:
+def _score() -> Column:
+    return F.col("dependency_score")
+
+
+def _finite_stats(score: Column | None = None) -> list[Column]:
+    score = _score() if score is None else score
     finite = finite_or_null(score)
     return [
         F.min(finite).alias("min_score"),
@@ -31,7 +35,8 @@ def _finite_stats(score: Column = SCORE) -> list[Column]:
     ]
 
 
-def _counts(score: Column = SCORE) -> list[Column]:
+def _counts(score: Column | None = None) -> list[Column]:
+    score = _score() if score is None else score
     return [
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(score.isNull()).alias("n_null"),
@@ -58,12 +63,12 @@ def model_score_summary(effects: DataFrame) -> DataFrame:
 
 def essential_share(df: DataFrame, keys: Sequence[str], threshold: float = ESSENTIAL_THRESHOLD) -> DataFrame:
     """Per key: finite scores, those at or below ``threshold``, and their share."""
-    finite = is_finite(SCORE)
+    finite = is_finite(_score())
     return (
         df.groupBy(*keys)
         .agg(
             F.count_if(finite).alias("n_finite"),
-            F.count_if(finite & (SCORE <= F.lit(threshold))).alias("n_essential"),
+            F.count_if(finite & (_score() <= F.lit(threshold))).alias("n_essential"),
         )
         .withColumn("fraction", _fraction(F.col("n_essential"), F.col("n_finite")))
     )
@@ -74,14 +79,14 @@ def pair_means(effects: DataFrame) -> DataFrame:
     return effects.groupBy("model_id", "gene_symbol").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.count_distinct("file_id").alias("n_files"),
-        F.count_if(is_finite(SCORE)).alias("n_finite"),
-        F.avg(finite_or_null(SCORE)).alias("mean_score"),
+        F.count_if(is_finite(_score())).alias("n_finite"),
+        F.avg(finite_or_null(_score())).alias("mean_score"),
     )
 
 
 def essential_count_by_model(effects: DataFrame, threshold: float = ESSENTIAL_THRESHOLD) -> DataFrame:
     """Per model: pairs with a finite mean, those at or below ``threshold``, and their share."""
-    means = effects.groupBy("model_id", "gene_symbol").agg(F.avg(finite_or_null(SCORE)).alias("m"))
+    means = effects.groupBy("model_id", "gene_symbol").agg(F.avg(finite_or_null(_score())).alias("m"))
     m = F.col("m")
     return (
         means.where(m.isNotNull())
@@ -93,14 +98,14 @@ def essential_count_by_model(effects: DataFrame, threshold: float = ESSENTIAL_TH
 
 def replicate_spread(effects: DataFrame) -> DataFrame:
     """Pairs measured at least twice (finite scores): range, spread and sample sd."""
-    finite = effects.where(is_finite(SCORE))
+    finite = effects.where(is_finite(_score()))
     return (
         finite.groupBy("model_id", "gene_symbol")
         .agg(
             F.count(F.lit(1)).alias("n_finite"),
-            F.min(SCORE).alias("min_score"),
-            F.max(SCORE).alias("max_score"),
-            F.stddev_samp(SCORE).alias("sd_score"),
+            F.min(_score()).alias("min_score"),
+            F.max(_score()).alias("max_score"),
+            F.stddev_samp(_score()).alias("sd_score"),
         )
         .where(F.col("n_finite") >= 2)
         .select(
@@ -119,6 +124,6 @@ def lineage_gene_means(enriched: DataFrame) -> DataFrame:
     """Per (lineage, gene): distinct models, finite scores and their mean."""
     return enriched.groupBy("OncotreeLineage", "gene_symbol").agg(
         F.count_distinct("model_id").alias("n_models"),
-        F.count_if(is_finite(SCORE)).alias("n_finite"),
-        F.avg(finite_or_null(SCORE)).alias("mean_score"),
+        F.count_if(is_finite(_score())).alias("n_finite"),
+        F.avg(finite_or_null(_score())).alias("mean_score"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from screenframe.functions.cells import is_finite
 from screenframe.operators import distribution as dist
 from screenframe.plans.effects import enriched_rows
-from screenframe.plans.screen import Screen
+from screenframe.plans.screen import SCREEN_TABLES_SQL, Screen
 
 PREVIEW_ROWS = 50_000
 SAMPLE_FRACTION = 0.01
@@ -99,3 +99,56 @@ def approx_gene_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_models_per_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct models per lineage in the enriched rows."""
     return approx_distinct_models_of(enriched_rows(Screen(spark, data_dir)))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+SCORE_HISTOGRAM_SQL = SCREEN_TABLES_SQL + """
+, st AS (SELECT min(dependency_score) AS lo, max(dependency_score) AS hi, (max(dependency_score) - min(dependency_score)) / 50 AS w FROM finite),
+b AS (SELECT CASE WHEN st.w = 0 THEN 0 ELSE least(CAST(floor((dependency_score - st.lo) / st.w) AS INTEGER), 49) END AS bin
+      FROM finite, st)
+SELECT CAST(g.bin AS INTEGER) AS bin, st.lo + g.bin * st.w AS lo_edge,
+       CASE WHEN st.w = 0 THEN st.hi ELSE st.lo + (g.bin + 1) * st.w END AS hi_edge,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
+FROM st, range(50) g(bin) WHERE st.lo IS NOT NULL AND (st.w > 0 OR g.bin = 0)
+"""
+
+SCORE_DENSITY_SQL = SCREEN_TABLES_SQL + """
+, st AS (SELECT count(*) AS n, min(dependency_score) AS lo, max(dependency_score) AS hi,
+                stddev_samp(dependency_score) * pow(count(*), -0.2) AS h FROM finite),
+grid AS (SELECT CAST(i AS INTEGER) AS point, st.lo + i * (st.hi - st.lo) / 199 AS grid_x FROM st, range(200) r(i)
+         WHERE st.n >= 2 AND st.h > 0)
+SELECT g.point, g.grid_x, avg(exp(-pow((g.grid_x - f.dependency_score) / st.h, 2) / 2)) / (st.h * sqrt(2 * pi())) AS density
+FROM grid g, finite f, st GROUP BY g.point, g.grid_x, st.h
+"""
+
+SCORE_HISTOGRAM_BY_LINEAGE_SQL = SCREEN_TABLES_SQL + """
+, st AS (SELECT min(dependency_score) AS lo, max(dependency_score) AS hi, (max(dependency_score) - min(dependency_score)) / 50 AS w FROM finite),
+rows AS (SELECT OncotreeLineage,
+                CASE WHEN st.w = 0 THEN 0 ELSE least(CAST(floor((dependency_score - st.lo) / st.w) AS INTEGER), 49) END AS bin
+         FROM enriched, st WHERE dependency_score IS NOT NULL AND NOT isnan(dependency_score) AND NOT isinf(dependency_score)),
+lin AS (SELECT DISTINCT OncotreeLineage FROM rows),
+counts AS (SELECT OncotreeLineage, bin, count(*) AS n FROM rows GROUP BY ALL)
+SELECT l.OncotreeLineage, CAST(g.bin AS INTEGER) AS bin, st.lo + g.bin * st.w AS lo_edge,
+       CASE WHEN st.w = 0 THEN st.hi ELSE st.lo + (g.bin + 1) * st.w END AS hi_edge, coalesce(c.n, 0) AS n
+FROM lin l CROSS JOIN st CROSS JOIN range(50) g(bin)
+LEFT JOIN counts c ON c.OncotreeLineage IS NOT DISTINCT FROM l.OncotreeLineage AND c.bin = g.bin
+WHERE st.w > 0 OR g.bin = 0
+"""
+
+SCORE_DISTRIBUTION_SQL = SCREEN_TABLES_SQL + """
+, st AS (SELECT count(*) AS n, min(dependency_score) AS lo, max(dependency_score) AS hi,
+                quantile_cont(dependency_score, 0.75) - quantile_cont(dependency_score, 0.25) AS iqr,
+                stddev_samp(dependency_score) * pow(count(*), -0.2) AS h FROM finite),
+wd AS (SELECT *, CASE WHEN iqr = 0 THEN (hi - lo) / (log2(n) + 1)
+                      ELSE least((hi - lo) / (log2(n) + 1), 2 * iqr * pow(n, -1.0 / 3)) END AS w0 FROM st WHERE n > 0),
+k AS (SELECT *, CASE WHEN w0 > 0 THEN greatest(1, CAST(ceil((hi - lo) / w0) AS INTEGER)) ELSE 1 END AS k FROM wd),
+kw AS (SELECT *, CASE WHEN w0 > 0 THEN (hi - lo) / k ELSE 0 END AS w FROM k),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, lo + b * w AS blo, CASE WHEN b = k - 1 THEN hi ELSE lo + (b + 1) * w END AS bhi
+         FROM kw, range(k) r(b)),
+vals AS (SELECT CASE WHEN kw.w = 0 THEN 0 ELSE least(CAST(floor((dependency_score - kw.lo) / kw.w) AS INTEGER), kw.k - 1) END AS bin,
+                dependency_score AS x FROM finite, kw)
+SELECT b.bin, b.blo AS lo, b.bhi AS hi, (SELECT count(*) FROM vals v WHERE v.bin = b.bin) AS n,
+       (SELECT avg(exp(-pow(((b.blo + b.bhi) / 2 - v.x) / kw.h, 2) / 2)) / (kw.h * sqrt(2 * pi())) FROM vals v) AS density
+FROM bins b, kw
+"""

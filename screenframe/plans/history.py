@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from screenframe.config import GENE_EFFECT, MAX_BROADCAST_ROWS
 from screenframe.operators.joins import broadcast_if_within
-from screenframe.plans.screen import Screen
+from screenframe.plans.screen import SCREEN_TABLES_SQL, Screen
 from screenframe.sources import listing, matrix
 
 
@@ -79,3 +79,21 @@ def score_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFr
     """For each re-delivered score file, the cells whose values changed, appeared or disappeared."""
     s = Screen(spark, data_dir)
     return score_changes_of(s.lines, s.files)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+FILE_VERSION_HISTORY_SQL = SCREEN_TABLES_SQL + """
+SELECT file_id, path, kind, modification_time, length,
+       CAST(row_number() OVER w AS INTEGER) AS version,
+       CAST(count(*) OVER (PARTITION BY path) AS INTEGER) AS n_versions,
+       row_number() OVER w = count(*) OVER (PARTITION BY path) AS is_current,
+       coalesce(row_number() OVER w > 1 AND modification_time < lag(modification_time) OVER w, false) AS restored
+FROM versions WINDOW w AS (PARTITION BY path ORDER BY listed_at, file_id)
+"""
+
+STALE_LEDGER_ENTRIES_SQL = """
+SELECT path, count(*) AS n_records, max(recorded_at) AS last_recorded_at,
+       arg_max(modification_time, (recorded_at, modification_time)) AS last_modification_time
+FROM refresh_ledger WHERE path NOT IN (SELECT path FROM screen_files) GROUP BY path
+"""

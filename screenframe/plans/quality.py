@@ -14,7 +14,7 @@ from screenframe.functions.cells import is_finite
 from screenframe.functions.csv_fields import BOM, clean_line, first_field, unquote
 from screenframe.operators.joins import broadcast_if_within
 from screenframe.operators.ranking import mean_by_gene
-from screenframe.plans.screen import Screen
+from screenframe.plans.screen import SCREEN_TABLES_SQL, Screen
 from screenframe.sources import matrix
 
 
@@ -254,3 +254,96 @@ def header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finite_rows(effects: DataFrame) -> DataFrame:
     return effects.where(is_finite(F.col("dependency_score")))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+CHECK_NULL_SYMBOLS_SQL = SCREEN_TABLES_SQL + """
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE gene_symbol IS NULL) AS n_null,
+       count(*) FILTER (WHERE gene_symbol IS NULL) = 0 AS passed
+FROM effects
+"""
+
+CHECK_CONTROL_GENES_SQL = SCREEN_TABLES_SQL + """
+SELECT c.gene_symbol, m.avg_score, coalesce(m.avg_score <= -1.0, false) AS passed
+FROM (VALUES ('SNRPD3'), ('RPL15')) c(gene_symbol)
+LEFT JOIN (SELECT gene_symbol, avg(dependency_score) AS avg_score FROM effects GROUP BY gene_symbol) m USING (gene_symbol)
+"""
+
+FILE_INVENTORY_SQL = SCREEN_TABLES_SQL + """
+SELECT c.file_id, c.path,
+       CAST(coalesce(h.n_fields - 1, 0) AS INTEGER) AS n_genes,
+       coalesce(l.n_lines, 0) AS n_lines,
+       coalesce(p.n_rejected, 0) AS n_rejected,
+       coalesce(p.n_models, 0) AS n_models,
+       coalesce(p.n_accepted, 0) * coalesce(h.n_fields - 1, 0) AS n_cells,
+       coalesce(x.n_null, 0) AS n_null,
+       coalesce(x.n_nan, 0) AS n_nan,
+       coalesce(l.has_bom, false) AS has_bom,
+       coalesce(l.crlf, false) AS crlf
+FROM cur c
+LEFT JOIN hdr h USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) FILTER (WHERE line_no > 0 AND text <> '') AS n_lines,
+                  bool_or(line_no = 0 AND starts_with(line, chr(65279))) AS has_bom,
+                  bool_or(ends_with(line, chr(13))) AS crlf
+           FROM raw GROUP BY file_id) l USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected,
+                  count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+                  count(DISTINCT model_id) FILTER (WHERE reason IS NULL) AS n_models
+           FROM parsed GROUP BY file_id) p USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) FILTER (WHERE dependency_score IS NULL) AS n_null,
+                  count(*) FILTER (WHERE isnan(dependency_score)) AS n_nan
+           FROM cells GROUP BY file_id) x USING (file_id)
+"""
+
+REJECTED_LINES_SQL = SCREEN_TABLES_SQL + """
+SELECT file_id, line_no, model_id, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_LINES_SQL = SCREEN_TABLES_SQL + """
+SELECT file_id, line_no, first_line_no, model_id FROM (
+  SELECT r.file_id, r.line_no, t.fields[1] AS model_id,
+         CAST(min(r.line_no) OVER (PARTITION BY r.file_id, r.text) AS INTEGER) AS first_line_no
+  FROM raw r JOIN tok t USING (file_id, line_no) WHERE r.line_no > 0 AND r.text <> ''
+) WHERE line_no > first_line_no
+"""
+
+EMPTY_GENE_COLUMNS_SQL = SCREEN_TABLES_SQL + """
+SELECT e.file_id, e.gene_pos, k.header, k.gene_symbol, n.n_lines
+FROM (SELECT file_id, gene_pos FROM cells GROUP BY ALL HAVING bool_and(dependency_score IS NULL)) e
+JOIN catalog k USING (file_id, gene_pos)
+JOIN (SELECT file_id, count(*) AS n_lines FROM parsed WHERE reason IS NULL GROUP BY file_id) n USING (file_id)
+"""
+
+DUPLICATE_MODEL_IDS_SQL = SCREEN_TABLES_SQL + """
+SELECT ModelID, count(*) AS copies,
+       count(DISTINCT (CellLineName, StrippedCellLineName, Age, Sex, OncotreeLineage, OncotreePrimaryDisease,
+                       OncotreeSubtype, PrimaryOrMetastasis, SourceNote)) > 1 AS differing
+FROM metadata WHERE ModelID IS NOT NULL GROUP BY ModelID HAVING count(*) > 1
+"""
+
+MODELS_WITHOUT_METADATA_SQL = SCREEN_TABLES_SQL + """
+SELECT model_id, count(*) AS n_rows, count(DISTINCT file_id) AS n_files FROM effects
+WHERE model_id NOT IN (SELECT ModelID FROM metadata WHERE ModelID IS NOT NULL) GROUP BY model_id
+"""
+
+UNSCREENED_MODELS_SQL = SCREEN_TABLES_SQL + """
+SELECT ModelID, count(*) AS n_rows FROM metadata
+WHERE ModelID IS NOT NULL AND ModelID NOT IN (SELECT model_id FROM effects WHERE model_id IS NOT NULL) GROUP BY ModelID
+"""
+
+LINEAGE_MODEL_COUNTS_SQL = SCREEN_TABLES_SQL + """
+SELECT OncotreeLineage, count(DISTINCT ModelID) AS n_listed,
+       count(DISTINCT ModelID) FILTER (WHERE ModelID IN (SELECT model_id FROM effects WHERE model_id IS NOT NULL)) AS n_screened
+FROM metadata WHERE ModelID IS NOT NULL GROUP BY OncotreeLineage
+"""
+
+SYMBOL_ENTREZ_CONFLICTS_SQL = SCREEN_TABLES_SQL + """
+SELECT gene_symbol, count(DISTINCT entrez_id) AS n_ids, list_sort(list_distinct(list(entrez_id))) AS entrez_ids,
+       count(DISTINCT file_id) AS n_files
+FROM catalog GROUP BY gene_symbol HAVING count(DISTINCT entrez_id) > 1
+"""
+
+HEADER_CATALOG_SQL = SCREEN_TABLES_SQL + """
+SELECT file_id, gene_pos, header, gene_symbol, entrez_id, entrez_greedy FROM catalog
+"""

@@ -31,6 +31,105 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     return f"{base.rstrip('/')}/screenframe-{digest}"
 
 
+# Reference SQL (DuckDB, over views named after the tables) for the derived
+# tables every job builds on: current versions, parsed lines, header catalog,
+# effect rows, metadata rows, enriched rows and normalized search requests.
+# Query references append one SELECT to it.
+SCREEN_TABLES_SQL = r"""
+WITH
+versions AS (SELECT DISTINCT * FROM screen_files),
+cur AS (
+  SELECT * FROM versions WHERE kind = 'gene_effect'
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, file_id DESC) = 1
+),
+raw AS (
+  SELECT l.file_id, l.line_no, l.line,
+         regexp_replace(regexp_replace(l.line, '^' || chr(65279), ''), chr(13) || '$', '') AS text
+  FROM file_lines l JOIN cur USING (file_id)
+),
+tok AS (
+  SELECT file_id, line_no, text,
+         list_transform(
+           regexp_extract_all(',' || text, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
+                     THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+  FROM raw WHERE text <> ''
+),
+hdr AS (SELECT file_id, fields[2:] AS genes, len(fields) AS n_fields FROM tok WHERE line_no = 0),
+catalog AS (
+  SELECT file_id, CAST(i AS INTEGER) AS gene_pos, genes[i] AS header,
+         split_part(genes[i], ' (', 1) AS gene_symbol,
+         regexp_extract(genes[i], '\((\d+)\)', 1) AS entrez_id,
+         regexp_extract(genes[i], '\((.*)\)', 1) AS entrez_greedy
+  FROM hdr, generate_series(1, len(genes)) AS g(i)
+),
+parsed AS (
+  SELECT t.file_id, t.line_no, t.fields[1] AS model_id, t.fields[2:] AS vals, len(t.fields) AS n, h.n_fields,
+         CASE WHEN len(t.fields) < h.n_fields THEN 'too_few_fields'
+              WHEN len(t.fields) > h.n_fields THEN 'too_many_fields'
+              WHEN NOT list_bool_and(list_transform(t.fields[2:], lambda c: c IN ('', 'NA', 'NaN')
+                     OR regexp_full_match(c, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))) THEN 'bad_cell'
+         END AS reason
+  FROM tok t JOIN hdr h USING (file_id) WHERE t.line_no > 0
+),
+cells AS (
+  SELECT p.file_id, p.line_no, CAST(i AS INTEGER) AS gene_pos, p.model_id, p.vals[i] AS cell,
+         CASE WHEN p.vals[i] IN ('', 'NA') THEN NULL WHEN p.vals[i] = 'NaN' THEN CAST('NaN' AS DOUBLE)
+              ELSE CAST(p.vals[i] AS DOUBLE) END AS dependency_score
+  FROM parsed p, generate_series(1, len(p.vals)) AS g(i) WHERE p.reason IS NULL
+),
+effects AS (
+  SELECT c.file_id, c.line_no, c.gene_pos, c.model_id, k.header, k.gene_symbol, k.entrez_id, k.entrez_greedy, c.dependency_score
+  FROM cells c JOIN catalog k USING (file_id, gene_pos)
+),
+sheets AS (
+  SELECT * FROM versions WHERE kind = 'model_sheet'
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, file_id DESC) = 1
+),
+sheet_tok AS (
+  SELECT l.file_id, l.line_no,
+         list_transform(
+           regexp_extract_all(',' || regexp_replace(regexp_replace(l.line, '^' || chr(65279), ''), chr(13) || '$', ''),
+                              ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
+                     THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields,
+         regexp_replace(regexp_replace(l.line, '^' || chr(65279), ''), chr(13) || '$', '') AS text
+  FROM file_lines l JOIN sheets USING (file_id)
+),
+sheet_hdr AS (SELECT file_id, fields AS names FROM sheet_tok WHERE line_no = 0),
+metadata AS (
+  SELECT nullif(t.fields[list_position(h.names, 'ModelID')], '') AS ModelID,
+         nullif(t.fields[list_position(h.names, 'CellLineName')], '') AS CellLineName,
+         nullif(t.fields[list_position(h.names, 'StrippedCellLineName')], '') AS StrippedCellLineName,
+         nullif(t.fields[list_position(h.names, 'Age')], '') AS Age,
+         nullif(t.fields[list_position(h.names, 'Sex')], '') AS Sex,
+         nullif(t.fields[list_position(h.names, 'OncotreeLineage')], '') AS OncotreeLineage,
+         nullif(t.fields[list_position(h.names, 'OncotreePrimaryDisease')], '') AS OncotreePrimaryDisease,
+         nullif(t.fields[list_position(h.names, 'OncotreeSubtype')], '') AS OncotreeSubtype,
+         nullif(t.fields[list_position(h.names, 'PrimaryOrMetastasis')], '') AS PrimaryOrMetastasis,
+         nullif(t.fields[list_position(h.names, 'SourceNote')], '') AS SourceNote
+  FROM sheet_tok t JOIN sheet_hdr h USING (file_id) WHERE t.line_no > 0 AND t.text <> ''
+),
+enriched AS (
+  SELECT e.file_id, e.model_id, e.gene_symbol, e.entrez_id, e.dependency_score,
+         m.OncotreeLineage, m.OncotreePrimaryDisease, m.OncotreeSubtype
+  FROM effects e LEFT JOIN metadata m ON e.model_id = m.ModelID
+),
+requests AS (
+  SELECT query_id, asked_at,
+         upper(regexp_replace(term, '^[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+$', '', 'g')) AS normalized
+  FROM (SELECT DISTINCT ON (query_id) * FROM search_log ORDER BY query_id)
+),
+terms AS (
+  SELECT r.query_id, r.asked_at, r.normalized,
+         coalesce(r.normalized <> '', false) AS runs,
+         coalesce(r.normalized <> '', false) AND r.normalized IN (SELECT gene_symbol FROM effects WHERE gene_symbol IS NOT NULL) AS matched
+  FROM requests r
+),
+finite AS (SELECT * FROM effects WHERE dependency_score IS NOT NULL AND NOT isnan(dependency_score) AND NOT isinf(dependency_score))
+"""
+
+
 class Screen:
     """The tables of one data folder."""
 
