@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from screenframe.config import GENE_EFFECT, MAX_BROADCAST_ROWS
 from screenframe.operators.joins import broadcast_if_within
-from screenframe.plans.screen import SCREEN_TABLES_SQL, Screen
+from screenframe.plans.screen import ALL_VERSIONS_TABLES_SQL, SCREEN_TABLES_SQL, Screen
 from screenframe.sources import listing, matrix
 
 
@@ -97,3 +97,23 @@ SELECT path, count(*) AS n_records, max(recorded_at) AS last_recorded_at,
        arg_max(modification_time, (recorded_at, modification_time)) AS last_modification_time
 FROM refresh_ledger WHERE path NOT IN (SELECT path FROM screen_files) GROUP BY path
 """
+
+SCORE_CHANGES_BETWEEN_VERSIONS_SQL = ALL_VERSIONS_TABLES_SQL + """
+, ranked AS (
+  SELECT file_id, path, row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, file_id DESC) AS r,
+         count(*) OVER (PARTITION BY path) AS n
+  FROM versions WHERE kind = 'gene_effect'
+),
+pairs AS (SELECT a.path, a.file_id AS new_id, b.file_id AS old_id FROM ranked a JOIN ranked b
+          ON a.path = b.path AND a.r = 1 AND b.r = 2),
+nc AS (SELECT p.path, e.line_no, e.header, e.model_id, e.dependency_score FROM pairs p JOIN effects e ON e.file_id = p.new_id),
+oc AS (SELECT p.path, e.line_no, e.header, e.model_id, e.dependency_score FROM pairs p JOIN effects e ON e.file_id = p.old_id)
+SELECT coalesce(nc.path, oc.path) AS path, CAST(coalesce(nc.line_no, oc.line_no) AS INTEGER) AS line_no,
+       coalesce(nc.header, oc.header) AS header, coalesce(nc.model_id, oc.model_id) AS model_id,
+       oc.dependency_score AS old_score, nc.dependency_score AS new_score,
+       CASE WHEN nc.path IS NOT NULL AND oc.path IS NOT NULL THEN 'changed'
+            WHEN nc.path IS NOT NULL THEN 'added' ELSE 'removed' END AS change
+FROM nc FULL OUTER JOIN oc ON nc.path = oc.path AND nc.line_no = oc.line_no AND nc.header = oc.header
+WHERE nc.path IS NULL OR oc.path IS NULL
+   OR nc.dependency_score IS DISTINCT FROM oc.dependency_score
+"""

@@ -270,7 +270,7 @@ FROM (VALUES ('SNRPD3'), ('RPL15')) c(gene_symbol)
 LEFT JOIN (SELECT gene_symbol, avg(dependency_score) AS avg_score FROM effects GROUP BY gene_symbol) m USING (gene_symbol)
 """
 
-FILE_INVENTORY_SQL = SCREEN_TABLES_SQL + """
+FILE_INVENTORY_SELECT = """
 SELECT c.file_id, c.path,
        CAST(coalesce(h.n_fields - 1, 0) AS INTEGER) AS n_genes,
        coalesce(l.n_lines, 0) AS n_lines,
@@ -296,6 +296,8 @@ LEFT JOIN (SELECT file_id, count(*) FILTER (WHERE dependency_score IS NULL) AS n
            FROM cells GROUP BY file_id) x USING (file_id)
 """
 
+FILE_INVENTORY_SQL = SCREEN_TABLES_SQL + FILE_INVENTORY_SELECT
+
 REJECTED_LINES_SQL = SCREEN_TABLES_SQL + """
 SELECT file_id, line_no, model_id, reason FROM parsed WHERE reason IS NOT NULL
 """

@@ -201,3 +201,14 @@ class Screen:
         """The metadata rows of the current model sheets (ten text columns)."""
         rows = sheets.metadata_rows(self.lines, self.sheet_files)
         return rows.drop("file_id", "line_no")
+
+
+# The same derived tables over every listed gene-effect version, not only
+# the current one (what the listing streams process).
+ALL_VERSIONS_TABLES_SQL = SCREEN_TABLES_SQL.replace(
+    """cur AS (
+  SELECT * FROM versions WHERE kind = 'gene_effect'
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, file_id DESC) = 1
+),""",
+    """cur AS (SELECT * FROM versions WHERE kind = 'gene_effect'),""",
+)

@@ -21,13 +21,16 @@ once, which makes the stored outputs exactly-once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenframe.config import GENE_EFFECT
 from screenframe.operators.joins import broadcast_if_within
 from screenframe.plans.quality import file_inventory_of
-from screenframe.plans.screen import Screen
+from screenframe.plans.quality import FILE_INVENTORY_SELECT
+from screenframe.plans.screen import ALL_VERSIONS_TABLES_SQL, SCREEN_TABLES_SQL, Screen
 from screenframe.sources import matrix
 from screenframe.sources.listing import LISTING_COLUMNS, read_table
 from screenframe.sources.store import TableStore
@@ -199,7 +202,8 @@ def stream_gene_means_into(spark: SparkSession, data_dir: str, root: str) -> Dat
 
 
 def _root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{Screen(spark, data_dir).output_root}/{name}"
+    """A new run folder: each call is a first start; restarts reuse a folder via the ``*_into`` functions."""
+    return f"{Screen(spark, data_dir).output_root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stream_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,3 +224,20 @@ def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gene_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-gene means kept current as versions arrive; return the means."""
     return stream_gene_means_into(spark, data_dir, _root(spark, data_dir, "stream_gene_means"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+STREAM_RELEASES_SQL = """
+SELECT DISTINCT file_id, path, modification_time, length FROM screen_files WHERE kind = 'gene_effect' AND length > 0
+"""
+
+STREAM_EFFECTS_APPEND_SQL = ALL_VERSIONS_TABLES_SQL + """
+SELECT file_id, model_id, gene_symbol, entrez_id, dependency_score FROM effects
+"""
+
+STREAM_FILE_QUALITY_SQL = ALL_VERSIONS_TABLES_SQL + FILE_INVENTORY_SELECT
+
+STREAM_GENE_MEANS_SQL = SCREEN_TABLES_SQL + """
+SELECT gene_symbol, count(dependency_score) AS n_nonnull, avg(dependency_score) AS avg_score FROM effects GROUP BY gene_symbol
+"""

@@ -10,6 +10,8 @@ restarts, late requests included.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from screenframe.functions.terms import normalize_term, term_runs
 from screenframe.operators.search import RESULT_COLUMNS
 from screenframe.plans.rankings import top_dependencies
 from screenframe.plans.screen import Screen
+from screenframe.plans.searches import SEARCH_GENE_SQL
 from screenframe.sources.store import TableStore
 from screenframe.streaming.sources import run_available, table_stream
 
@@ -53,5 +56,10 @@ def stream_search_answers_into(spark: SparkSession, data_dir: str, root: str) ->
 
 def stream_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each logged search once as the log streams in; return the stored answers."""
-    root = f"{Screen(spark, data_dir).output_root}/stream_search_answers"
+    root = f"{Screen(spark, data_dir).output_root}/stream_search_answers-{uuid.uuid4().hex[:12]}"
     return stream_search_answers_into(spark, data_dir, root)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+STREAM_SEARCH_ANSWERS_SQL = SEARCH_GENE_SQL
