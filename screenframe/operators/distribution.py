@@ -3,15 +3,18 @@
 Scalar statistics (count, range, spread, quartiles) are one aggregate each
 and travel to the driver as numbers; the per-value work (binning, kernel
 sums) is a single distributed pass with map-side combining.  The kernel
-density sums every value's contribution at every grid point as aggregates
-with one sum per point (256 points per pass), so no value is ever paired
-with the grid in rows.
+density is one pass in which each task adds its values' contributions at
+every grid point with NumPy, so no value is ever paired with the grid in
+rows and only one vector per task reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,24 +107,46 @@ def score_histogram_by(df: DataFrame, key: str, k: int = HIST_BINS, column: str
     )
 
 
-# Grid points evaluated per pass over the values.
-POINTS_PER_PASS = 256
+# Kernel evaluations per vectorised block inside a task.
+BLOCK_CELLS = 4_000_000
+
+
+def _kernel_partials(points: list[float], h: float):
+    grid = np.asarray(points, dtype="float64")
+
+    def run(batches):
+        total = np.zeros(len(grid))
+        count = 0
+        rows = max(1, BLOCK_CELLS // max(1, len(grid)))
+        for pdf in batches:
+            x = pdf["x"].to_numpy(dtype="float64")
+            for start in range(0, len(x), rows):
+                block = x[start:start + rows]
+                z = (grid[None, :] - block[:, None]) / h
+                total += np.exp(-0.5 * z * z).sum(axis=0)
+                count += len(block)
+        yield pd.DataFrame({"sums": [total.tolist()], "n": [count]})
+
+    return run
 
 
 def kernel_sums(values: DataFrame, points: list[float], h: float) -> list[float]:
-    """Mean Gaussian kernel value at each point: per pass, one aggregate with one sum per point."""
-    x = F.col("x")
+    """Mean Gaussian kernel value at each point over all values in column ``x``.
+
+    One pass: every task sums its values' kernel contributions at all points
+    with NumPy and returns one partial-sum vector; the few per-task vectors
+    are then added.  No value is paired with the grid in rows.
+    """
     norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
-    out: list[float] = []
-    for start in range(0, len(points), POINTS_PER_PASS):
-        chunk = points[start:start + POINTS_PER_PASS]
-        sums = [
-            F.avg(F.exp(-F.pow((F.lit(g) - x) / F.lit(h), 2) / F.lit(2.0))).alias(f"d{i}")
-            for i, g in enumerate(chunk)
-        ]
-        row = values.agg(*sums).first()
-        out.extend(row[f"d{i}"] * norm for i in range(len(chunk)))
-    return out
+    partials = values.select("x").mapInPandas(_kernel_partials(points, h), "sums ARRAY<DOUBLE>, n BIGINT")
+    total = np.zeros(len(points))
+    count = 0
+    for row in partials.collect():
+        total += np.asarray(row["sums"], dtype="float64")
+        count += row["n"]
+    if count == 0:
+        return [None] * len(points)
+    return [float(v) * norm / count for v in total]
 
 
 def score_density(df: DataFrame, m: int = DENSITY_POINTS, column: str = "dependency_score") -> DataFrame:

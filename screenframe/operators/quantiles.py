@@ -1,17 +1,18 @@
 """Exact order statistics of one numeric column, without a global sort.
 
-Selection narrows the value range with distributed histograms: each pass
-counts the values of the current range in 4,096 equal bins (one grouped
-aggregate, combined map-side), keeps the bin holding the wanted rank, and
-continues inside it.  Once a range holds at most ``fetch_limit`` values they
-are sorted and the rank is read off.  Every pass is one scan; only bin counts
-and single values reach the driver.
+Selection narrows value ranges with distributed histograms: one pass counts
+the values in 4,096 equal bins (a grouped aggregate, combined map-side) and
+locates the bin of every wanted rank; the values of such a bin are then
+sorted and the value at each rank is taken.  A bin still holding more than
+``fetch_limit`` values (heavily repeated data) is narrowed again the same
+way.  Only bin counts and single values reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,30 +22,44 @@ BINS = 4096
 FETCH_LIMIT = 200_000
 
 
-def _value_at_rank(values: DataFrame, rank: int, lo: float, hi: float, below: int,
-                   fetch_limit: int, bins: int) -> float:
+def _locate(values: DataFrame, ranks: list[int], lo: float, hi: float, below: int, bins: int):
+    """For each rank (0-based, counted from ``below``), (bin_lo, bin_hi, below_bin, n_bin) of its bin in [lo, hi]."""
     x = F.col("x")
-    while True:
-        inside = values.where((x >= F.lit(lo)) & (x <= F.lit(hi)))
-        if lo == hi:
-            return lo
-        n_inside = inside.count()
-        if n_inside <= fetch_limit:
-            picked = inside.orderBy("x").select("x").offset(rank - below).limit(1).first()
-            return float(picked["x"])
-        width = (hi - lo) / bins
-        b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-        hist = (
-            inside.groupBy(b.alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-            .orderBy("b")
-            .collect()
-        )
+    width = (hi - lo) / bins
+    b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    hist = (
+        values.where((x >= F.lit(lo)) & (x <= F.lit(hi)))
+        .groupBy(b.alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+        .orderBy("b")
+        .collect()
+    )
+    out = {}
+    for rank in ranks:
+        acc = below
         for row in hist:
-            if below + row["n"] > rank:
-                lo, hi = float(row["lo"]), float(row["hi"])
+            if acc + row["n"] > rank:
+                out[rank] = (float(row["lo"]), float(row["hi"]), acc, int(row["n"]))
                 break
-            below += row["n"]
+            acc += row["n"]
+    return out
+
+
+def _select(values: DataFrame, ranks: list[int], lo: float, hi: float, below: int, n_range: int,
+            fetch_limit: int, bins: int) -> dict[int, float]:
+    if lo == hi:
+        return {r: lo for r in ranks}
+    if n_range <= fetch_limit:
+        x = F.col("x")
+        inside = values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).orderBy("x")
+        return {r: float(inside.offset(r - below).limit(1).first()["x"]) for r in ranks}
+    found: dict[int, float] = {}
+    groups: dict[tuple, list[int]] = {}
+    for rank, where in _locate(values, ranks, lo, hi, below, bins).items():
+        groups.setdefault(where, []).append(rank)
+    for (blo, bhi, bbelow, bn), rs in groups.items():
+        found.update(_select(values, rs, blo, bhi, bbelow, bn, fetch_limit, bins))
+    return found
 
 
 def exact_quantiles(df: DataFrame, column: str, probs, fetch_limit: int = FETCH_LIMIT,
@@ -54,26 +69,27 @@ def exact_quantiles(df: DataFrame, column: str, probs, fetch_limit: int = FETCH_
     The p-quantile is taken at 0-based position p * (n - 1) of the sorted
     values, interpolating linearly between neighbours.
     """
-    values = df.select(F.col(column).cast("double").alias("x")).where(is_finite(F.col("x")))
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    n = int(stats["n"])
-    if n == 0:
-        return 0, [None for _ in probs]
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    cache: dict[int, float] = {}
-
-    def at(rank: int) -> float:
-        if rank not in cache:
-            cache[rank] = _value_at_rank(values, rank, lo, hi, 0, fetch_limit, bins)
-        return cache[rank]
-
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        r = math.floor(pos)
-        frac = pos - r
-        v = at(r)
-        if frac > 0 and r + 1 < n:
-            v = v + (at(r + 1) - v) * frac
-        out.append(v)
-    return n, out
+    values = (
+        df.select(F.col(column).cast("double").alias("x"))
+        .where(is_finite(F.col("x")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+        n = int(stats["n"])
+        if n == 0:
+            return 0, [None for _ in probs]
+        positions = [p * (n - 1) for p in probs]
+        ranks = sorted({r for pos in positions for r in (math.floor(pos), min(math.floor(pos) + 1, n - 1))})
+        at = _select(values, ranks, float(stats["lo"]), float(stats["hi"]), 0, n, fetch_limit, bins)
+        out = []
+        for pos in positions:
+            r = math.floor(pos)
+            frac = pos - r
+            v = at[r]
+            if frac > 0 and r + 1 < n:
+                v = v + (at[r + 1] - v) * frac
+            out.append(v)
+        return n, out
+    finally:
+        values.unpersist()
