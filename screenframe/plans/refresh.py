@@ -43,7 +43,8 @@ def refresh(screen: Screen, root: str, given_ledger: DataFrame | None = None) ->
     ledger_store = TableStore(spark, f"{root}/refresh_ledger")
     ledger = ledger_store.read(LEDGER_SCHEMA)
     if given_ledger is not None:
-        ledger = given_ledger.select(*ledger.columns).unionByName(ledger)
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ledger.schema.fields]
+        ledger = given_ledger.select(*typed).unionByName(ledger)
     changed, n_changed = persist_measured(changed_versions(screen.files, ledger))
     if n_changed == 0:
         return changed
