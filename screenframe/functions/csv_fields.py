@@ -41,6 +41,14 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
+def csv_field_count(line: Column) -> Column:
+    """Number of CSV fields of a line (quoted commas do not split), without per-field lambdas."""
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
+    return F.when(F.instr(line, '"') > 0, F.size(tokens)).otherwise(
+        F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
+    )
+
+
 def csv_fields(line: Column) -> Column:
     """ARRAY<STRING> of the unquoted fields of one CSV line."""
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)

@@ -15,6 +15,7 @@ import math
 import numpy as np
 import pandas as pd
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,12 @@ DENSITY_POINTS = 200
 
 
 def finite_scores(df: DataFrame, column: str = "dependency_score") -> DataFrame:
-    """One column ``x``: the finite values of ``column``."""
-    return df.select(F.col(column).alias("x")).where(is_finite(F.col("x")))
+    """One column ``x``: the finite values of ``column``.
+
+    Kept (memory, then disk) because every distribution makes several passes
+    over them; a lost executor recomputes its part from lineage.
+    """
+    return df.select(F.col(column).alias("x")).where(is_finite(F.col("x"))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def value_stats(values: DataFrame) -> dict:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from screenframe.config import MAX_BROADCAST_HEADER_CELLS
 from screenframe.functions.cells import VALUES_PATTERN, parse_cell
-from screenframe.functions.csv_fields import clean_line, csv_fields, first_field, unquote
+from screenframe.functions.csv_fields import clean_line, csv_field_count, csv_fields, first_field, unquote
 from screenframe.functions.headers import entrez_digits, entrez_greedy, symbol_split
 from screenframe.operators.joins import broadcast_if_within
 
@@ -107,10 +107,11 @@ def parsed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     (NULL for an accepted line, else too_few_fields, too_many_fields or
     bad_cell), plus the header arrays of the file.
 
-    The common case runs without per-cell lambdas: one possessive regex over
-    the value part proves every cell valid, and the field count is its commas
-    plus two.  Only lines that fail it are tokenized field by field to tell
-    a wrong field count from a bad cell.
+    The whole parse is plain codegen'd expressions (no per-field lambdas):
+    one possessive regex over the value part proves every cell valid, and
+    the field count is its commas plus two; only lines that fail it have
+    their fields counted with the quote-aware tokenizer, to tell a wrong
+    field count from a bad cell.
     """
     data = (
         lines.where(F.col("line_no") > 0)
@@ -139,7 +140,7 @@ def parsed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .otherwise(F.lit(1))
         .alias("fast_fields"),
     )
-    n = F.when(F.col("cells_ok"), F.col("fast_fields")).otherwise(F.size(csv_fields(F.col("text"))))
+    n = F.when(F.col("cells_ok"), F.col("fast_fields")).otherwise(csv_field_count(F.col("text")))
     counted = fast.select("*", n.cast("int").alias("n_fields"))
     reason = (
         F.when(F.col("n_fields") < F.col("header_fields"), F.lit(REJECT_TOO_FEW))
