@@ -81,13 +81,12 @@ def _norm(v):
 
 
 def _sort_key(row):
-    out = []
-    for x in row:
-        if x[0] == "f":
-            out.append(("f", float(f"{x[1]:.8g}")))
-        else:
-            out.append(x)
-    return tuple(map(repr, out))
+    # Non-float columns first (they carry the keys), then floats rounded to
+    # 8 significant digits, then exact floats to order replicate rows.
+    exact = tuple(repr(x) for x in row)
+    rounded = tuple(repr(("f", float(f"{x[1]:.8g}"))) if x[0] == "f" else repr(x) for x in row)
+    keys = tuple(repr(x) for x in row if x[0] != "f")
+    return keys, rounded, exact
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
