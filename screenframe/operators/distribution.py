@@ -112,25 +112,26 @@ def score_histogram_by(df: DataFrame, key: str, k: int = HIST_BINS, column: str
     )
 
 
-# Kernel evaluations per vectorised block inside a task.
-BLOCK_CELLS = 4_000_000
+# Contributions farther than this many bandwidths from a point are below
+# exp(-72), about 1e-31 of the kernel's peak, and are not summed.
+KERNEL_REACH = 12.0
 
 
 def _kernel_partials(points: list[float], h: float):
     grid = np.asarray(points, dtype="float64")
+    reach = KERNEL_REACH * h
 
     def run(batches):
+        parts = [pdf["x"].to_numpy(dtype="float64") for pdf in batches]
+        x = np.sort(np.concatenate(parts)) if parts else np.zeros(0)
+        lo = np.searchsorted(x, grid - reach, side="left")
+        hi = np.searchsorted(x, grid + reach, side="right")
         total = np.zeros(len(grid))
-        count = 0
-        rows = max(1, BLOCK_CELLS // max(1, len(grid)))
-        for pdf in batches:
-            x = pdf["x"].to_numpy(dtype="float64")
-            for start in range(0, len(x), rows):
-                block = x[start:start + rows]
-                z = (grid[None, :] - block[:, None]) / h
-                total += np.exp(-0.5 * z * z).sum(axis=0)
-                count += len(block)
-        yield pd.DataFrame({"sums": [total.tolist()], "n": [count]})
+        for i in range(len(grid)):
+            if hi[i] > lo[i]:
+                z = (grid[i] - x[lo[i]:hi[i]]) / h
+                total[i] = np.exp(-0.5 * z * z).sum()
+        yield pd.DataFrame({"sums": [total.tolist()], "n": [len(x)]})
 
     return run
 
@@ -138,9 +139,10 @@ def _kernel_partials(points: list[float], h: float):
 def kernel_sums(values: DataFrame, points: list[float], h: float) -> list[float]:
     """Mean Gaussian kernel value at each point over all values in column ``x``.
 
-    One pass: every task sums its values' kernel contributions at all points
-    with NumPy and returns one partial-sum vector; the few per-task vectors
-    are then added.  No value is paired with the grid in rows.
+    One pass: every task sorts its values and, for each point, sums with
+    NumPy the contributions of the values within reach of it, returning one
+    partial-sum vector; the per-task vectors are then added.  No value is
+    paired with the grid in rows.
     """
     norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
     partials = values.select("x").mapInPandas(_kernel_partials(points, h), "sums ARRAY<DOUBLE>, n BIGINT")

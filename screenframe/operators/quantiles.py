@@ -2,10 +2,10 @@
 
 Selection narrows value ranges with distributed histograms: one pass counts
 the values in 4,096 equal bins (a grouped aggregate, combined map-side) and
-locates the bin of every wanted rank; the values of such a bin are then
-sorted and the value at each rank is taken.  A bin still holding more than
-``fetch_limit`` values (heavily repeated data) is narrowed again the same
-way.  Only bin counts and single values reach the driver.
+locates the bin of every wanted rank; a bin of at most ``fetch_limit``
+values is then fetched and the ranks read from it.  A bin holding more
+(heavily repeated data) is narrowed again the same way, so the driver only
+ever sees bin counts and bounded bins.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def _select(values: DataFrame, ranks: list[int], lo: float, hi: float, below: in
         return {r: lo for r in ranks}
     if n_range <= fetch_limit:
         x = F.col("x")
-        inside = values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).orderBy("x")
-        return {r: float(inside.offset(r - below).limit(1).first()["x"]) for r in ranks}
+        inside = sorted(r["x"] for r in values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).collect())
+        return {r: float(inside[r - below]) for r in ranks}
     found: dict[int, float] = {}
     groups: dict[tuple, list[int]] = {}
     for rank, where in _locate(values, ranks, lo, hi, below, bins).items():
