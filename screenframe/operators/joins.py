@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_scope: contextvars.ContextVar[list | None] = contextvars.ContextVar("measured_scope", default=None)
+
+
+@contextlib.contextmanager
+def measured_scope():
+    """Unpersist every side measured inside the block when it ends (for repeated batches)."""
+    kept: list[DataFrame] = []
+    token = _scope.set(kept)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for df in kept:
+            df.unpersist()
+
+
 def persist_measured(df: DataFrame, weight: str | None = None) -> tuple[DataFrame, int]:
     """Persist ``df`` and return it with its measured size.
 
@@ -15,6 +34,9 @@ def persist_measured(df: DataFrame, weight: str | None = None) -> tuple[DataFram
     from recomputing the side; a lost executor recomputes it from lineage.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    scope = _scope.get()
+    if scope is not None:
+        scope.append(kept)
     if weight is None:
         size = kept.count()
     else:

@@ -26,8 +26,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenframe.config import GENE_EFFECT
-from screenframe.operators.joins import broadcast_if_within
+from screenframe.config import GENE_EFFECT, MAX_BROADCAST_ROWS
+from screenframe.operators.joins import broadcast_if_within, measured_scope
 from screenframe.plans.quality import file_inventory_of
 from screenframe.plans.quality import FILE_INVENTORY_SELECT
 from screenframe.plans.screen import ALL_VERSIONS_TABLES_SQL, SCREEN_TABLES_SQL, Screen
@@ -60,6 +60,16 @@ def _tag(query: str, batch_id: int) -> str:
     return f"{query}:{batch_id}"
 
 
+def _scoped(handle):
+    """Run a batch handler so the sides it measures are released after the batch."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with measured_scope():
+            handle(batch, batch_id)
+
+    return run
+
+
 # -- releases -------------------------------------------------------------------
 
 
@@ -95,7 +105,7 @@ def stream_releases_into(spark: SparkSession, data_dir: str, root: str) -> DataF
         rebuild_newest(spark, lines, root)
 
     stream = version_stream(spark, data_dir, non_empty=True)
-    run_available(stream.writeStream.foreachBatch(handle), f"{root}/_checkpoints/releases")
+    run_available(stream.writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/releases")
     rebuild_newest(spark, lines, root)
     return log.read(RELEASE_SCHEMA)
 
@@ -112,12 +122,12 @@ def stream_effects_append_into(spark: SparkSession, data_dir: str, root: str) ->
         tag = _tag("effects", batch_id)
         if history.has_tag(tag):
             return
-        versions = broadcast_if_within(batch.select("file_id", "path"), 2_000_000)
+        versions = broadcast_if_within(batch.select("file_id", "path"), MAX_BROADCAST_ROWS)
         effects, rejected = _versions_effects(lines, versions)
         quarantine.write(rejected, mode="append", tag=tag)
         history.write(effects, mode="append", tag=tag)
 
-    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(handle), f"{root}/_checkpoints/effects")
+    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/effects")
     return history.read(EFFECT_SCHEMA)
 
 
@@ -129,13 +139,13 @@ def stream_file_quality_into(spark: SparkSession, data_dir: str, root: str) -> D
         tag = _tag("quality", batch_id)
         if store.has_tag(tag):
             return
-        versions = broadcast_if_within(batch.select("file_id", "path"), 2_000_000)
+        versions = broadcast_if_within(batch.select("file_id", "path"), MAX_BROADCAST_ROWS)
         headers = matrix.measured_headers(matrix.file_headers(lines, versions))
         parsed = matrix.parsed_lines(lines, headers)
         cells = matrix.long_cells(parsed)
         store.write(file_inventory_of(versions, lines, headers, parsed, cells), mode="append", tag=tag)
 
-    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(handle), f"{root}/_checkpoints/quality")
+    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/quality")
     schema = (
         "file_id BIGINT, path STRING, n_genes INT, n_lines BIGINT, n_rejected BIGINT, n_models BIGINT, "
         "n_cells BIGINT, n_null BIGINT, n_nan BIGINT, has_bom BOOLEAN, crlf BOOLEAN"
@@ -159,7 +169,7 @@ def current_gene_means(spark: SparkSession, root: str) -> DataFrame:
     """Per gene over the current version of every path: non-NULL count and mean (NaN if any NaN)."""
     current = TableStore(spark, f"{root}/current_versions").read(CURRENT_SCHEMA)
     partials = TableStore(spark, f"{root}/gene_partials").read(PARTIAL_SCHEMA)
-    live = partials.join(broadcast_if_within(current.select("file_id"), 2_000_000), "file_id", "left_semi")
+    live = partials.join(broadcast_if_within(current.select("file_id"), MAX_BROADCAST_ROWS), "file_id", "left_semi")
     sums = live.groupBy("gene_symbol").agg(
         F.sum("n_nonnull").alias("n_nonnull"), F.sum("total").alias("total"), F.sum("n_nan").alias("n_nan")
     )
@@ -190,11 +200,11 @@ def stream_gene_means_into(spark: SparkSession, data_dir: str, root: str) -> Dat
         )
         after, _ = after.persist(), after.count()
         promoted = after.join(before.select("file_id"), "file_id", "left_anti").select("file_id", "path")
-        effects, _ = _versions_effects(lines, broadcast_if_within(promoted, 2_000_000))
+        effects, _ = _versions_effects(lines, broadcast_if_within(promoted, MAX_BROADCAST_ROWS))
         partials.write(_gene_partials(effects), mode="append", tag=tag)
         current_store.write(after, mode="replace", tag=tag)
 
-    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(handle), f"{root}/_checkpoints/means")
+    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/means")
     return current_gene_means(spark, root)
 
 
