@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenframe.config import GENE_EFFECT, MAX_BROADCAST_ROWS
-from screenframe.operators.joins import broadcast_if_within
+from screenframe.config import GENE_EFFECT
 
 _ROW_INDEX_BITS = 33
 
@@ -42,8 +41,8 @@ def file_lines(spark: SparkSession, paths, **options) -> DataFrame:
     )
     earlier = Window.partitionBy("path").orderBy("block", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    side = broadcast_if_within(offsets.select("path", "block", "part", "offset", "start"), MAX_BROADCAST_ROWS)
-    numbered = raw.join(side, ["path", "block", "part"])
+    # One row per split: adaptive execution broadcasts it once its measured size is known to be small.
+    numbered = raw.join(offsets.select("path", "block", "part", "offset", "start"), ["path", "block", "part"])
     return numbered.select(
         file_id_of(F.col("path"), F.col("mtime")).alias("file_id"),
         (F.col("offset") + F.col("rix") - F.col("start")).cast("int").alias("line_no"),

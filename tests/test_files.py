@@ -18,9 +18,10 @@ def test_file_lines_numbers_and_effects(spark):
     content = "\n".join(MATRIX + extra) + "\n"
     with open(os.path.join(folder, "screen.csv"), "w") as fh:
         fh.write(content)
-    lines = files.file_lines(spark, folder, lineSep="\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
+        lines = files.file_lines(spark, folder, lineSep="\n")
+        assert lines.rdd.getNumPartitions() > 1
         rows = sorted((r.line_no, r.line) for r in lines.collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
