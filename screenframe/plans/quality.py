@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenframe.config import CONTROL_GENES, ESSENTIAL_THRESHOLD, MAX_BROADCAST_ROWS, MODEL_SHEET_COLUMNS
-from screenframe.functions.cells import is_finite
 from screenframe.functions.csv_fields import BOM, clean_line, first_field, unquote
 from screenframe.operators.joins import broadcast_if_within
 from screenframe.operators.ranking import mean_by_gene
@@ -252,10 +251,6 @@ def header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return Screen(spark, data_dir).catalog
 
 
-def finite_rows(effects: DataFrame) -> DataFrame:
-    return effects.where(is_finite(F.col("dependency_score")))
-
-
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 CHECK_NULL_SYMBOLS_SQL = SCREEN_TABLES_SQL + """

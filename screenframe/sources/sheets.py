@@ -55,16 +55,16 @@ def infer_types(rows: DataFrame, columns) -> DataFrame:
         checks.append(
             F.bool_and(~present | (c.try_cast("int").isNotNull() & c.rlike(_INT))).alias(f"{name}__small")
         )
-    verdict = rows.agg(*checks).first()
+    fits = rows.agg(*checks).first()
     out = []
     for name in columns:
-        if verdict[f"{name}__small"]:
+        if fits[f"{name}__small"]:
             dtype = "int"
-        elif verdict[f"{name}__int"]:
+        elif fits[f"{name}__int"]:
             dtype = "bigint"
-        elif verdict[f"{name}__double"]:
+        elif fits[f"{name}__double"]:
             dtype = "double"
-        elif verdict[f"{name}__bool"]:
+        elif fits[f"{name}__bool"]:
             dtype = "boolean"
         else:
             dtype = "string"
