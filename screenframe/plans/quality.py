@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenframe.config import CONTROL_GENES, ESSENTIAL_THRESHOLD, MAX_BROADCAST_ROWS, MODEL_SHEET_COLUMNS
@@ -87,8 +87,11 @@ def file_inventory_of(files: DataFrame, lines: DataFrame, headers: DataFrame, pa
 def duplicate_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Data lines repeating an earlier line of the same file character for character.
 
-    Lines are grouped by file and a SHA-256 digest plus length of their
-    text, so the shuffle carries 40 bytes per line instead of the line.
+    Lines are keyed by file and a SHA-256 digest plus length of their text,
+    so shuffles carry 40 bytes per line instead of the line.  The earliest
+    line of each key is a map-side-combined minimum, joined back on the key;
+    a key repeated on very many lines is split by adaptive skew handling
+    instead of landing in one window partition.
     """
     text = clean_line(F.col("line"))
     data = (
@@ -103,9 +106,10 @@ def duplicate_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
             unquote(first_field(F.col("text"))).alias("model_id"),
         )
     )
-    same = Window.partitionBy("file_id", "digest", "n_chars")
+    key = ["file_id", "digest", "n_chars"]
+    firsts = data.groupBy(*key).agg(F.min("line_no").alias("first_line_no"))
     return (
-        data.withColumn("first_line_no", F.min("line_no").over(same))
+        data.join(firsts, key)
         .where(F.col("line_no") > F.col("first_line_no"))
         .select("file_id", "line_no", F.col("first_line_no").cast("int").alias("first_line_no"), "model_id")
     )
