@@ -198,11 +198,14 @@ def stream_gene_means_into(spark: SparkSession, data_dir: str, root: str) -> Dat
             .agg(latest)
             .select("path", F.col("v.listed_at").alias("listed_at"), F.col("v.file_id").alias("file_id"))
         )
-        after, _ = after.persist(), after.count()
-        promoted = after.join(before.select("file_id"), "file_id", "left_anti").select("file_id", "path")
-        effects, _ = _versions_effects(lines, broadcast_if_within(promoted, MAX_BROADCAST_ROWS))
-        partials.write(_gene_partials(effects), mode="append", tag=tag)
-        current_store.write(after, mode="replace", tag=tag)
+        after = after.persist()
+        try:
+            promoted = after.join(before.select("file_id"), "file_id", "left_anti").select("file_id", "path")
+            effects, _ = _versions_effects(lines, broadcast_if_within(promoted, MAX_BROADCAST_ROWS))
+            partials.write(_gene_partials(effects), mode="append", tag=tag)
+            current_store.write(after, mode="replace", tag=tag)
+        finally:
+            after.unpersist()
 
     run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/means")
     return current_gene_means(spark, root)
