@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenframe.llm import byte_bpe, exact_dedup, inner_products, mixing, secret_scan, sharding, simhash, token_files, url_reputation
+from screenframe.llm import byte_bpe, exact_dedup, inner_products, mixing, secret_scan, sharding, simhash, token_files, toxicity, url_reputation
 from screenframe.llm.storage import shared_folder, stored
 
 SHARDS = 8
+TOXIC_SCORE = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,21 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Model:
+    """Learned from the labelled documents that are not held out."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.train(toxicity.sample_labelled(docs, labels))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a third of the labels, by a checksum of the id, is held out for evaluation."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity_model(spark, docs, data_dir)
+    scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
