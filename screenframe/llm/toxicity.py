@@ -54,6 +54,7 @@ SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 
 # Scored words remembered by one Python process; beyond it the memory starts anew.
 MEMORY = 1_000_000
+TEXTS_AT_ONCE = 256
 
 
 def letters(word: str) -> str:
@@ -175,15 +176,15 @@ def highest_word(texts: pd.Series, model: Model) -> np.ndarray:
         _scores.clear()
         _scores[key] = {"": float(model.words([""])[0])}
     known = _scores[key]
-    found = np.zeros(len(texts))
-    for i, text in enumerate(texts):
-        words = units(text or "")
-        new = list(words.difference(known))
+    found = []
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        words = [units(text or "") for text in texts.iloc[first : first + TEXTS_AT_ONCE]]
+        new = list(set().union(*words).difference(known))
         for start in range(0, len(new), 1 << 14):
             part = new[start : start + (1 << 14)]
             known.update(zip(part, model.words([letters(w) for w in part]).tolist()))
-        found[i] = max(map(known.__getitem__, words), default=known[""])
-    return found
+        found += [max(map(known.__getitem__, w), default=known[""]) for w in words]
+    return np.array(found)
 
 
 def _first(words: DataFrame, limit: int, *order: Column) -> list[str]:
