@@ -15,14 +15,15 @@ any store, and commits it only as a whole.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from screenframe.llm.storage import stored
 from screenframe.llm.word_ids import word_ids
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -55,23 +56,27 @@ def tokenizer_text(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
         return file.read()
 
 
-def ids_by_frequency(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text") -> DataFrame:
-    """``id`` and ``rank`` (from 0) of all ids that occur in ``docs``, the most frequent first, ties to the smaller id.
+def _pack_all(ids: Iterable[np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame([(len(i), *pack(i)) for i in ids], columns=["n_tokens", "control", "data"])
+
+
+def ids_by_frequency(coded: DataFrame) -> DataFrame:
+    """``id`` and ``rank`` (from 0) of all ids that occur in packed documents, the most frequent first, ties to the smaller id.
 
     Each task counts its own tokens; no more rows leave it than the vocabulary has.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, counts = word_ids(tokenizer), np.zeros(0, np.int64)
+        counts = np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                new = np.bincount(np.append(encoder.ids(text or ""), end_id), minlength=len(counts))
+            for row in zip(batch["control"], batch["data"], batch["n_tokens"]):
+                new = np.bincount(unpack(*row), minlength=len(counts))
                 new[: len(counts)] += counts
                 counts = new
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"id": found, "n": counts[found]})
 
-    totals = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    totals = coded.select("control", "data", "n_tokens").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return totals.select("id", (F.row_number().over(Window.orderBy(F.desc("n"), "id")) - 1).alias("rank"))
 
 
@@ -81,29 +86,30 @@ def write_token_files(
     """Encodes every text, appends ``end_id`` and writes the folder ``path``, which must not exist.
 
     Null and empty texts have the end id alone.  Repeated rows are written
-    each.  Documents are tokenized once for the ranks and again for the
-    files: that costs less than storing all ids in between.  An empty table
-    gives empty files.
+    each.  An empty table gives empty files.  The ids are first stored as they
+    are, since their ranks are known only after the last document.
     """
     tokenizer = tokenizer or tokenizer_text()
-    ids_by_frequency(docs, tokenizer, end_id, text_col).write.parquet(f"{path}/ids")
+
+    @F.pandas_udf("n_tokens long, control binary, data binary")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        encoder = word_ids(tokenizer)
+        return _pack_all(np.append(encoder.ids(text or ""), end_id) for text in texts)
+
+    coded = docs.select(F.col(id_col).alias("doc_id"), encoded(F.col(text_col)).alias("coded")).select("doc_id", "coded.*")
+    coded = stored(coded, "zstd")
+    ids_by_frequency(coded).write.parquet(f"{path}/ids")
     ids = _ids(docs.sparkSession, path)
     rank_of = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
     rank_of[ids] = np.arange(len(ids))
 
     @F.pandas_udf("n_tokens long, control binary, data binary")
-    def code(texts: pd.Series) -> pd.DataFrame:
-        encoder, rows = word_ids(tokenizer), []
-        for text in texts:
-            ranks = rank_of[np.append(encoder.ids(text or ""), end_id)]
-            rows.append((len(ranks), *pack(ranks)))
-        return pd.DataFrame(rows, columns=["n_tokens", "control", "data"])
-
-    # Ordering the texts rather than the coded ids costs as much space, and the
-    # pass that samples the ids' range then has nothing to encode.
-    ordered = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    coded = ordered.select("doc_id", code("text").alias("coded")).select("doc_id", "coded.*")
-    coded.write.option("compression", "zstd").parquet(f"{path}/documents")
+    def ranked(control: pd.Series, data: pd.Series, n_tokens: pd.Series) -> pd.DataFrame:
+        return _pack_all(rank_of[unpack(*row)] for row in zip(control, data, n_tokens))
+
+    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    files = ordered.select("doc_id", ranked("control", "data", "n_tokens").alias("coded")).select("doc_id", "coded.*")
+    files.write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
 def _ids(spark: SparkSession, path: str) -> np.ndarray:

@@ -7,7 +7,8 @@ distinct word is encoded once per Python process.
 
 from __future__ import annotations
 
-import unicodedata
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +17,9 @@ from tokenizers import Tokenizer
 # Words remembered by one Python process; beyond it the memory starts anew.
 MEMORY = 1_000_000
 
+# Letters with a single composed form and a single lower case.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 # Byte-level models write a byte as a character: bytes that print as Latin-1
 # characters as themselves, the others in order from U+0100 on.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
@@ -33,22 +37,26 @@ class WordIds:
     def _encode(self, word: str) -> bytes:
         """Ids of one word.
 
-        Words of lower-case letters in composed form pass the tokenizer's
-        clean-up and splitting unchanged, so they go straight to its model.  A full
-        stop or comma after such a word is a word of its own.
+        All that the tokenizer's clean-up does to a word of common Latin letters
+        is to lower their case, and its splitting leaves the word whole, so it goes
+        straight to the model.  A full stop or comma after it is a word of its own.
         """
         body, end = (word[:-1], word[-1]) if word[-1] in ".," and len(word) > 1 else (word, "")
-        plain = body.lower() if body.isascii() else body
-        if not (plain.isalpha() and plain == plain.lower() and unicodedata.is_normalized("NFC", plain)):
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = body.lower()
+        if not body.isalpha() or not (body.isascii() or LATIN.fullmatch(body)):
+            return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if (ids := self.known.get(plain)) is None:
             letters = plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            ids = self.known[plain] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+            ids = self.known[plain] = self._bytes([t.id for t in self.model.tokenize(letters)])
         return ids + self._end(end) if end else ids
 
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _end(self, mark: str) -> bytes:
         if mark not in self.known:
-            self.known[mark] = np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes()
+            self.known[mark] = self._bytes(self.tokenizer.encode(mark, add_special_tokens=False).ids)
         return self.known[mark]
 
     def ids(self, text: str) -> np.ndarray:
