@@ -157,8 +157,8 @@ def fit_words(insults: list[str], clean: list[str], landmarks: int = LANDMARKS,
         order = order[features[at[order]] == feature[order]]
         found, begin = np.unique(number[order], return_index=True)
         kernel[start + found] = np.add.reduceat(of_landmark[at[order]] * value[order, None].astype(np.float32), begin)
-    values, vectors = np.linalg.eigh(of_landmark.T.astype(float) @ of_landmark)
-    strong = values > 1e-6 * values.max()
+    values, vectors = np.linalg.eigh((of_landmark.T @ of_landmark).astype(float))
+    strong = values > 1e-5 * values.max()
     whiten = vectors[:, strong] / np.sqrt(values[strong])
     *w, bias = _fit(kernel @ whiten, positive, 1e-5, hinge=True)
     weights = np.zeros(1 << TABLE_BITS, np.float32)
