@@ -35,7 +35,3 @@ LINEAGE_COLUMNS = ("OncotreeLineage", "OncotreePrimaryDisease", "OncotreeSubtype
 # (sort-merge, with adaptive skew splitting).
 MAX_BROADCAST_HEADER_CELLS = 4_000_000
 MAX_BROADCAST_ROWS = 2_000_000
-
-# Salt buckets for the two-stage per-group top-k, so one hot group is ranked
-# by many tasks before the final merge.
-TOPK_SALT_BUCKETS = 32

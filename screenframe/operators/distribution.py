@@ -112,26 +112,18 @@ def score_histogram_by(df: DataFrame, key: str, k: int = HIST_BINS, column: str
     )
 
 
-# Contributions farther than this many bandwidths from a point are below
-# exp(-72), about 1e-31 of the kernel's peak, and are not summed.
-KERNEL_REACH = 12.0
-
-
 def _kernel_partials(points: list[float], h: float):
     grid = np.asarray(points, dtype="float64")
-    reach = KERNEL_REACH * h
 
     def run(batches):
-        parts = [pdf["x"].to_numpy(dtype="float64") for pdf in batches]
-        x = np.sort(np.concatenate(parts)) if parts else np.zeros(0)
-        lo = np.searchsorted(x, grid - reach, side="left")
-        hi = np.searchsorted(x, grid + reach, side="right")
-        total = np.zeros(len(grid))
-        for i in range(len(grid)):
-            if hi[i] > lo[i]:
-                z = (grid[i] - x[lo[i]:hi[i]]) / h
-                total[i] = np.exp(-0.5 * z * z).sum()
-        yield pd.DataFrame({"sums": [total.tolist()], "n": [len(x)]})
+        total, n = np.zeros(len(grid)), 0
+        for pdf in batches:
+            x = pdf["x"].to_numpy(dtype="float64")
+            n += len(x)
+            for i, point in enumerate(grid):
+                z = (point - x) / h
+                total[i] += np.exp(-0.5 * z * z).sum()
+        yield pd.DataFrame({"point": np.arange(len(grid)), "total": total, "n": n})
 
     return run
 
@@ -139,21 +131,14 @@ def _kernel_partials(points: list[float], h: float):
 def kernel_sums(values: DataFrame, points: list[float], h: float) -> list[float]:
     """Mean Gaussian kernel value at each point over all values in column ``x``.
 
-    One pass: every task sorts its values and, for each point, sums with
-    NumPy the contributions of the values within reach of it, returning one
-    partial-sum vector; the per-task vectors are then added.  No value is
-    paired with the grid in rows.
+    One pass: every task adds up its batches with NumPy and returns one row
+    per point, and Spark adds the rows of all tasks.
     """
     norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
-    partials = values.select("x").mapInPandas(_kernel_partials(points, h), "sums ARRAY<DOUBLE>, n BIGINT")
-    total = np.zeros(len(points))
-    count = 0
-    for row in partials.collect():
-        total += np.asarray(row["sums"], dtype="float64")
-        count += row["n"]
-    if count == 0:
-        return [None] * len(points)
-    return [float(v) * norm / count for v in total]
+    partials = values.select("x").mapInPandas(_kernel_partials(points, h), "point INT, total DOUBLE, n BIGINT")
+    sums = partials.groupBy("point").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()
+    mean = {r["point"]: r["total"] * norm / r["n"] for r in sums if r["n"]}
+    return [mean.get(i) for i in range(len(points))]
 
 
 def score_density(df: DataFrame, m: int = DENSITY_POINTS, column: str = "dependency_score") -> DataFrame:

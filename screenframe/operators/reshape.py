@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from screenframe.functions.headers import entrez_digits, symbol_split
 
 
+def quoted(name: str) -> str:
+    """A column name in backticks, so that dots and backticks in headers are plain text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def value_columns(df: DataFrame, id_col: str | None = None) -> list[str]:
     """Every column but the id column (the first column when none is named)."""
     id_col = df.columns[0] if id_col is None else id_col
@@ -28,10 +33,10 @@ def unpivot(df: DataFrame, id_col: str | None = None, keep_nulls: bool = True) -
     id_col = df.columns[0] if id_col is None else id_col
     values = value_columns(df, id_col)
     typed = df.select(
-        F.col(f"`{id_col}`").alias("model_id"),
-        *[F.col(f"`{c}`").cast("double").alias(c) for c in values],
+        F.col(quoted(id_col)).alias("model_id"),
+        *[F.col(quoted(c)).cast("double").alias(c) for c in values],
     )
-    long = typed.unpivot("model_id", values, "gene_symbol_raw", "dependency_score")
+    long = typed.unpivot("model_id", [F.col(quoted(c)) for c in values], "gene_symbol_raw", "dependency_score")
     return long if keep_nulls else long.where(F.col("dependency_score").isNotNull())
 
 

@@ -164,12 +164,12 @@ def unscreened_models_of(effects: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def lineage_model_counts_of(metadata: DataFrame, effects: DataFrame) -> DataFrame:
     """Per lineage (NULL as its own group): listed ModelIDs and those screened."""
-    pairs = metadata.select("OncotreeLineage", "ModelID").where(F.col("ModelID").isNotNull()).distinct()
+    pairs = metadata.select("OncotreeLineage", "ModelID").distinct()
     screened = screened_models(effects).select(F.col("model_id").alias("ModelID"), F.lit(True).alias("screened"))
     flagged = pairs.join(screened, "ModelID", "left")
     return flagged.groupBy("OncotreeLineage").agg(
-        F.count(F.lit(1)).alias("n_listed"),
-        F.count_if(F.coalesce("screened", F.lit(False))).alias("n_screened"),
+        F.count("ModelID").alias("n_listed"),
+        F.count("screened").alias("n_screened"),
     )
 
 
@@ -336,7 +336,7 @@ WHERE ModelID IS NOT NULL AND ModelID NOT IN (SELECT model_id FROM effects WHERE
 LINEAGE_MODEL_COUNTS_SQL = SCREEN_TABLES_SQL + """
 SELECT OncotreeLineage, count(DISTINCT ModelID) AS n_listed,
        count(DISTINCT ModelID) FILTER (WHERE ModelID IN (SELECT model_id FROM effects WHERE model_id IS NOT NULL)) AS n_screened
-FROM metadata WHERE ModelID IS NOT NULL GROUP BY OncotreeLineage
+FROM metadata GROUP BY OncotreeLineage
 """
 
 SYMBOL_ENTREZ_CONFLICTS_SQL = SCREEN_TABLES_SQL + """

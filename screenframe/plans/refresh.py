@@ -49,8 +49,13 @@ def refresh(screen: Screen, root: str, given_ledger: DataFrame | None = None) ->
     if n_changed == 0:
         return changed
 
+    # Besides the changed versions, build those that the ledger knows but this store lacks.
     effects_store = TableStore(spark, f"{root}/gene_effects")
-    changed_files = broadcast_if_within(changed.select("file_id", "path"), MAX_BROADCAST_ROWS)
+    to_build = listing.current_versions(screen.files, GENE_EFFECT).where(F.col("length") > 0).select("file_id", "path")
+    if effects_store.exists():
+        absent = to_build.join(effects_store.read().select("file_id").distinct(), "file_id", "left_anti")
+        to_build = absent.unionByName(changed.select("file_id", "path")).distinct()
+    changed_files = broadcast_if_within(to_build, MAX_BROADCAST_ROWS)
     headers = matrix.measured_headers(matrix.file_headers(screen.lines, changed_files))
     fresh = matrix.effect_rows(matrix.long_cells(matrix.parsed_lines(screen.lines, headers)))
     if effects_store.exists():

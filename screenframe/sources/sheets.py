@@ -44,12 +44,14 @@ def metadata_rows(lines: DataFrame, sheets: DataFrame, columns=MODEL_SHEET_COLUM
 def infer_types(rows: DataFrame, columns) -> DataFrame:
     """Cast text columns to the narrowest type all their non-NULL values fit.
 
-    INT, BIGINT, DOUBLE, BOOLEAN or STRING, decided by one aggregate pass.
+    INT, BIGINT, DOUBLE, BOOLEAN or STRING, decided by one aggregate pass.  A
+    column without values stays STRING.
     """
     checks = []
     for name in columns:
         c = F.col(name)
         present = c.isNotNull()
+        checks.append(F.count(c).alias(f"{name}__values"))
         for tag, pattern in (("int", _INT), ("double", _DOUBLE), ("bool", _BOOL)):
             checks.append(F.bool_and(~present | c.rlike(pattern)).alias(f"{name}__{tag}"))
         checks.append(
@@ -58,7 +60,9 @@ def infer_types(rows: DataFrame, columns) -> DataFrame:
     fits = rows.agg(*checks).first()
     out = []
     for name in columns:
-        if fits[f"{name}__small"]:
+        if not fits[f"{name}__values"]:
+            dtype = "string"
+        elif fits[f"{name}__small"]:
             dtype = "int"
         elif fits[f"{name}__int"]:
             dtype = "bigint"

@@ -1,7 +1,8 @@
 """Streaming readers of the listing and the search log.
 
-Each table is read as a file stream over its folder, restricted to the
-table's files, with the batch table's schema so nothing is inferred.
+A table that is a folder of part files is streamed from that folder.  A
+table that is a single file is streamed from the data folder, restricted to
+files of its name.  The batch table's schema is used, so nothing is inferred.
 """
 
 from __future__ import annotations
@@ -13,13 +14,11 @@ from screenframe.sources.listing import read_table
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream of the rows of ``data_dir``/``name``.parquet (and of later files of that name)."""
-    schema = read_table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+    table = read_table(spark, data_dir, name)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    if any(f"/{name}.parquet/" in path for path in table.inputFiles()):
+        return stream.parquet(f"{data_dir}/{name}.parquet")
+    return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
 def run_available(query_builder, checkpoint: str):
