@@ -9,6 +9,9 @@ TOP_K = 10
 # Known essential genes used as positive controls by the quality check.
 CONTROL_GENES = ("SNRPD3", "RPL15")
 
+# The control line that every site screens.
+CONTROL_MODEL = "MDL-0000007"
+
 # Kinds of files in the listing.
 GENE_EFFECT = "gene_effect"
 MODEL_SHEET = "model_sheet"

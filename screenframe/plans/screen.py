@@ -131,22 +131,28 @@ finite AS (SELECT * FROM effects WHERE dependency_score IS NOT NULL AND NOT isna
 
 
 class Screen:
-    """The tables of one data folder."""
+    """The tables of one data folder, with the score files and model sheets of one of its listings."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, files: str = "screen_files", lines: str = "file_lines"):
         self.spark = spark
         self.data_dir = data_dir
+        self._files, self._lines = files, lines
+
+    @classmethod
+    def with_archive(cls, spark: SparkSession, data_dir: str) -> dict[str, Screen]:
+        """The delivered files (``screen``) and the release archive (``archive``), each with its own listing."""
+        return {"screen": cls(spark, data_dir), "archive": cls(spark, data_dir, "archive_files", "archive_lines")}
 
     def table(self, name: str) -> DataFrame:
         return listing.read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def files(self) -> DataFrame:
-        return self.table("screen_files")
+        return self.table(self._files)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.table("file_lines")
+        return self.table(self._lines)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -212,3 +218,12 @@ ALL_VERSIONS_TABLES_SQL = SCREEN_TABLES_SQL.replace(
 ),""",
     """cur AS (SELECT * FROM versions WHERE kind = 'gene_effect'),""",
 )
+
+
+def both_listings_sql(name: str, select: str) -> str:
+    """A CTE ``name``: the rows of ``select`` over the delivered files and over the archive, told apart by ``listing``."""
+    archive = SCREEN_TABLES_SQL.replace("screen_files", "archive_files").replace("file_lines", "archive_lines")
+    return f"""{name} AS (
+  SELECT 'screen' AS listing, * FROM ({SCREEN_TABLES_SQL} {select})
+  UNION ALL SELECT 'archive' AS listing, * FROM ({archive} {select})
+)"""

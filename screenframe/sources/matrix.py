@@ -16,7 +16,7 @@ the join is a shuffle join on ``file_id`` with adaptive skew splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenframe.config import MAX_BROADCAST_HEADER_CELLS
@@ -181,7 +181,6 @@ def long_cells(parsed: DataFrame) -> DataFrame:
     the optimizer has no predicate to copy below the shuffle (which would
     evaluate the line grammar twice).
     """
-    kept = F.when(F.col("reason").isNull(), F.col("values")).otherwise(F.array().cast("array<string>"))
     cells = parsed.select(
         "file_id",
         "line_no",
@@ -190,7 +189,7 @@ def long_cells(parsed: DataFrame) -> DataFrame:
         "symbols",
         "entrez_ids",
         "entrez_greedy",
-        F.posexplode_outer(kept).alias("pos", "cell"),
+        F.posexplode_outer(kept_values()).alias("pos", "cell"),
     ).where(F.col("pos").isNotNull())
     return cells.select(
         "file_id",
@@ -211,6 +210,11 @@ def effect_rows(cells: DataFrame) -> DataFrame:
     return cells.select(*EFFECT_COLUMNS)
 
 
+def kept_values(reason: str = "reason", values: str = "values") -> Column:
+    """The cell texts of an accepted line; no cells for a rejected one."""
+    return F.when(F.col(reason).isNull(), F.col(values)).otherwise(F.array().cast("array<string>"))
+
+
 def score_arrays(parsed: DataFrame) -> DataFrame:
     """Accepted lines in id + array form: file_id, line_no, model_id, scores ARRAY<DOUBLE>.
 

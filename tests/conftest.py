@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("screen_files", "file_lines", "refresh_ledger", "search_log")
+TABLES = ("screen_files", "file_lines", "refresh_ledger", "search_log", "archive_files", "archive_lines")
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +55,7 @@ def sf0001(data_root) -> str:
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in filter(lambda t: os.path.exists(f"{data_dir}/{t}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
