@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from screenframe.config import GENE_EFFECT, MAX_BROADCAST_ROWS
 from screenframe.operators.enrich import left_join_metadata
-from screenframe.operators.joins import broadcast_if_within, persist_measured
+from screenframe.operators.joins import broadcast_if_within, measured_scope
 from screenframe.plans.screen import SCREEN_TABLES_SQL, Screen
 from screenframe.sources import listing, matrix
 from screenframe.sources.store import TableStore
@@ -45,10 +45,21 @@ def refresh(screen: Screen, root: str, given_ledger: DataFrame | None = None) ->
     if given_ledger is not None:
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ledger.schema.fields]
         ledger = given_ledger.select(*typed).unionByName(ledger)
-    changed, n_changed = persist_measured(changed_versions(screen.files, ledger))
-    if n_changed == 0:
-        return changed
+    changed = changed_versions(screen.files, ledger).checkpoint()
+    if not changed.isEmpty():
+        # What is measured here must not outlive the run: a later one in this session has to see new files.
+        with measured_scope():
+            _rebuild(screen, root, changed)
+        ledger_store.write(
+            changed.select("path", "modification_time", "length", F.current_timestamp().alias("recorded_at")),
+            mode="append",
+        )
+    return changed
+
 
+def _rebuild(screen: Screen, root: str, changed: DataFrame) -> None:
+    """The effect and enriched tables with the ``changed`` versions in place of their paths' earlier rows."""
+    spark = screen.spark
     # Besides the changed versions, build those that the ledger knows but this store lacks.
     effects_store = TableStore(spark, f"{root}/gene_effects")
     to_build = listing.current_versions(screen.files, GENE_EFFECT).where(F.col("length") > 0).select("file_id", "path")
@@ -72,12 +83,6 @@ def refresh(screen: Screen, root: str, given_ledger: DataFrame | None = None) ->
     enriched = left_join_metadata(effects_store.read(), screen.metadata)
     TableStore(spark, f"{root}/enriched_gene_effects").write(enriched)
 
-    ledger_store.write(
-        changed.select("path", "modification_time", "length", F.current_timestamp().alias("recorded_at")),
-        mode="append",
-    )
-    return changed
-
 
 # -- jobs over a data folder ---------------------------------------------------
 

@@ -14,7 +14,6 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +62,11 @@ class TableStore:
 
     def commits(self) -> list[Commit]:
         """All commits in version order (the log is small metadata)."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-            rows = log.orderBy("version").collect()
-        except AnalysisException:
+        context = self.spark.sparkContext
+        log = context._jvm.org.apache.hadoop.fs.Path(self.log_path)
+        if not log.getFileSystem(context._jsc.hadoopConfiguration()).exists(log):
             return []
+        rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).orderBy("version").collect()
         return [Commit(r.version, r.mode, r.tag, r.path, r.rows) for r in rows]
 
     def live_commits(self) -> list[Commit]:

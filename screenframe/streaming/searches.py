@@ -1,7 +1,8 @@
 """Answering gene searches as they arrive in the search-log stream.
 
-The effect rows as they stand are indexed once: the 10 lowest-scoring rows
-of every gene (a per-gene top-k, stored).  The request stream is
+The effect rows as they stand at the start of a run are indexed: the 10
+lowest-scoring rows of every gene (a per-gene top-k, stored, and reused until
+the current score files change).  The request stream is
 de-duplicated by query_id (state in the checkpoint), normalized, and joined
 to that static index, a stream-static join; answers go to a Parquet file
 sink whose commit log makes every request answered exactly once across
@@ -16,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenframe.functions.terms import normalize_term, term_runs
+from screenframe.operators.joins import measured_scope
 from screenframe.operators.search import RESULT_COLUMNS
 from screenframe.plans.rankings import top_dependencies
 from screenframe.plans.screen import Screen
 from screenframe.plans.searches import SEARCH_GENE_SQL
+from screenframe.sources.matrix import lines_of
 from screenframe.sources.store import TableStore
 from screenframe.streaming.sources import run_available, table_stream
 
@@ -29,19 +32,22 @@ ANSWER_SCHEMA = (
 
 
 def build_answer_index(screen: Screen, root: str) -> DataFrame:
-    """Store the per-gene top-10 answers once and return the stored index."""
+    """The stored per-gene top-10 answers, built anew when the lines of the current score files are not those indexed."""
     store = TableStore(screen.spark, f"{root}/answer_index")
-    if not store.exists():
+    place = F.xxhash64("file_id", "line_no").cast("decimal(38,0)")
+    lines = lines_of(screen.lines, screen.effect_files).agg(F.count(F.lit(1)), F.sum(place)).first()
+    indexed = f"lines-{lines[0]}-{lines[1]}"
+    if not store.has_tag(indexed):
         top = top_dependencies(screen.effects).select(
             F.col("gene_symbol").alias("term"), "result_rank", "model_id", "entrez_id", "dependency_score", "is_essential"
         )
-        store.write(top)
+        store.write(top, tag=indexed)
     return store.read()
 
 
 def stream_search_answers_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    screen = Screen(spark, data_dir)
-    index = build_answer_index(screen, root)
+    with measured_scope():  # a later run in this session has to see new files
+        index = build_answer_index(Screen(spark, data_dir), root)
     requests = (
         table_stream(spark, data_dir, "search_log")
         .dropDuplicates(["query_id"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import pytest
@@ -119,6 +120,29 @@ def test_stream_search_answers_once(spark):
     assert stream_searches.stream_search_answers_into(spark, folder, root).count() == 7
 
 
+def test_new_screen_changes_later_answers(spark):
+    first = (listing_row(1, "s/a.csv", "gene_effect", MATRIX, ts(1), ts(2)), MATRIX)
+    stronger = [",RPL15 (101)", "ACH-000005,-9.5"]
+    second = (listing_row(2, "s/b.csv", "gene_effect", stronger, ts(3), ts(4)), stronger)
+    folder, root = write_folder([first], searches=[(1, "RPL15", ts(1))]), _fresh("answers")
+    stream_searches.stream_search_answers_into(spark, folder, root)
+    write_folder([first, second], searches=[(1, "RPL15", ts(1))], root=folder)
+    later = write_folder([first], searches=[(2, "rpl15", ts(5))])
+    shutil.copy(f"{later}/search_log.parquet", f"{folder}/search_log_2.parquet")
+    answers = stream_searches.stream_search_answers_into(spark, folder, root).where("result_rank = 1").collect()
+    assert {r.query_id: r.model_id for r in answers} == {1: "ACH-000001", 2: "ACH-000005"}
+
+
+def test_failed_relational_load_can_be_repeated(spark):
+    cells = Screen(spark, _refresh_folder(ts(1))).cells
+    url = exports.fresh_derby_url()
+    broken = F.when(F.col("model_id") == "ACH-000003", F.raise_error(F.lit("lost"))).otherwise(F.col("model_id"))
+    with pytest.raises(Exception, match="lost"):
+        exports.load_raw_long(cells.withColumn("model_id", broken), url)
+    assert not jdbc.table_exists(spark, url, "gene_effects")
+    assert exports.load_raw_long(cells, url) == 39
+
+
 def test_jdbc_create_modes(spark):
     screen = Screen(spark, _refresh_folder(ts(1)))
     url = exports.fresh_derby_url()
