@@ -5,8 +5,9 @@ Cauchy-Schwarz inequality a product is at most the product of the lengths, so
 a query skips every block too short to beat its k-th best score so far.  In
 the others, vectors are rotated onto their principal axes, which gathers most
 of their length in the first components.  A partial sum over these, plus the
-product of the remaining lengths, bounds each score, and only vectors whose
-bound reaches the k-th best are multiplied out, in whole numbers.
+product of the remaining lengths, bounds each score.  Sums grow by a few
+components at a time until few vectors can still reach the k-th best; only
+these are multiplied out, in whole numbers.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from screenframe.llm.storage import stored
 
 # Every query first meets this many of the longest vectors, which gives it a k-th best score to beat.
 LONGEST = 2048
-VECTORS_PER_BLOCK = 16384
-QUERIES_PER_BLOCK = 512
+VECTORS_PER_BLOCK = 8192
+QUERIES_PER_BLOCK = 2048
+QUERIES_AT_ONCE = 256
 
-# Share of the rotated components that the partial sums run over.
-LEADING = 0.25
+# Steps in which partial sums take in the rotated components, and the share of vectors that is few enough to stop.
+STEPS = 4
+FEW = 0.002
 
 # Rounding of rotated components can't move a bound by more than this share of the product of lengths.
 SLACK = 1e-9
@@ -95,25 +98,47 @@ def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
     return stored(rows.mapInPandas(pack, "block long, longest double, reach double, ids binary, least binary, vectors binary"))
 
 
+def _tails(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Length of what each row has left after each of ``ends`` components."""
+    return np.array([np.linalg.norm(rows[:, end:], axis=1) for end in ends])
+
+
+def _within_reach(q: np.ndarray, v: np.ndarray, least: np.ndarray, ends: np.ndarray, v_tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (query, vector) of all rotated pairs whose product may be at least ``least``, and few others."""
+    partial = np.zeros((len(q), len(v)))
+    near, begin = np.ones(partial.shape, bool), 0
+    slack = SLACK * np.linalg.norm(q, axis=1) * np.linalg.norm(v, axis=1).max(initial=0) + SLACK
+    for end, q_tail, v_tail in zip(ends, _tails(q, ends), v_tails):
+        partial += q[:, begin:end] @ v[:, begin:end].T
+        near = partial + np.outer(q_tail, v_tail) >= (least - slack)[:, None]
+        if np.count_nonzero(near) <= FEW * near.size:
+            break
+        begin = end
+    return np.nonzero(near)
+
+
 def best_in_block(
     query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int
-) -> pd.DataFrame:
+) -> Iterator[pd.DataFrame]:
     """Each query's k best vectors of a block (ties to the smaller id) among those with a score of at least ``least``."""
-    leading = max(1, int(len(axes) * LEADING)) if len(axes) else 0
-    q, v = queries @ axes, vectors @ axes
-    rest = np.outer(np.linalg.norm(q[:, leading:], axis=1), np.linalg.norm(v[:, leading:], axis=1))
-    slack = SLACK * np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(v, axis=1)) + SLACK
-    row, column = np.nonzero(q[:, :leading] @ v[:, :leading].T + rest + slack >= least[:, None])
-    other = query_ids[row] != ids[column]
-    row, column = row[other], column[other]
-    score = np.concatenate(
-        [np.zeros(0, np.int64), *(_products(queries[row[i : i + 65536]], vectors[column[i : i + 65536]]) for i in range(0, len(row), 65536))]
-    )
-    order = np.lexsort((ids[column], -score, row))
-    row, column, score = row[order], column[order], score[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    keep = (rank < k) & (score >= least[row])
-    return pd.DataFrame({"query_id": query_ids[row[keep]], "vec_id": ids[column[keep]], "score": score[keep]})
+    ends = np.unique(np.linspace(0, len(axes), STEPS + 1).astype(int))[1:]
+    v = vectors @ axes
+    v_tails = _tails(v, ends)
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        part = slice(start, start + QUERIES_AT_ONCE)
+        row, column = _within_reach(queries[part] @ axes, v, least[part], ends, v_tails)
+        row += start
+        other = query_ids[row] != ids[column]
+        row, column = row[other], column[other]
+        score = np.concatenate(
+            [np.zeros(0, np.int64), *(_products(queries[row[i : i + 65536]], vectors[column[i : i + 65536]]) for i in range(0, len(row), 65536))]
+        )
+        high = score >= least[row]
+        row, column, score = row[high], column[high], score[high]
+        order = np.lexsort((ids[column], -score, row))
+        row, column, score = row[order], column[order], score[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < k
+        yield pd.DataFrame({"query_id": query_ids[row[keep]], "vec_id": ids[column[keep]], "score": score[keep]})
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -157,7 +182,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         for batch in batches:
             for p in batch.itertuples():
                 ids, query_ids = whole(p.ids), whole(p.q_ids)
-                yield best_in_block(
+                yield from best_in_block(
                     query_ids, whole(p.q_vectors).reshape(len(query_ids), width), np.frombuffer(p.q_least), ids, whole(p.vectors).reshape(len(ids), width), axes, k
                 )
 
