@@ -83,7 +83,7 @@ def mix(
     )
 
     slices = drawn.groupBy(F.col(key).alias("key"), F.col(slice_).alias("slice")).agg(F.first(source_col).alias("source"), F.sum(size_col).alias("size"))
-    targets = source_targets(slices.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size")))
+    targets = source_targets(slices.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size")), weights, max_epochs)
     running = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.drop("source").withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
     plan = starts.join(targets, "key").select(
