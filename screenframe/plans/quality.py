@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenframe.config import CONTROL_GENES, ESSENTIAL_THRESHOLD, MAX_BROADCAST_ROWS, MODEL_SHEET_COLUMNS
+from screenframe.functions.cells import MISSING_TOKENS, NAN_TOKEN
 from screenframe.functions.csv_fields import BOM, clean_line, first_field, unquote
 from screenframe.operators.joins import broadcast_if_within
 from screenframe.operators.ranking import mean_by_gene
@@ -17,11 +18,17 @@ from screenframe.plans.screen import SCREEN_TABLES_SQL, Screen
 from screenframe.sources import matrix
 
 
-def check_null_symbols_of(effects: DataFrame) -> DataFrame:
-    """Exactly one row: rows, rows with a NULL gene_symbol, and whether there are none."""
-    return effects.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("gene_symbol").isNull()).alias("n_null"),
+def check_null_symbols_of(headers: DataFrame, screened: DataFrame) -> DataFrame:
+    """Exactly one row: effect rows, those with a NULL gene_symbol, and whether there are none.
+
+    Every accepted line has one effect row for each symbol of its header, so
+    lines (``matrix.screened_lines``) times symbols gives the counts.
+    """
+    per_file = screened.groupBy("file_id").agg(F.sum("n_lines").alias("n_lines"), F.sum("n_rows").alias("n_rows"))
+    nulls = F.size(F.filter("symbols", lambda s: s.isNull()))
+    return headers.select("file_id", nulls.alias("nulls")).join(per_file, "file_id").agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.col("n_lines") * F.col("nulls")), F.lit(0)).alias("n_null"),
     ).withColumn("passed", F.col("n_null") == 0)
 
 
@@ -40,8 +47,7 @@ def check_control_genes_of(effects: DataFrame, controls: Sequence[str] = CONTROL
     )
 
 
-def file_inventory_of(files: DataFrame, lines: DataFrame, headers: DataFrame, parsed: DataFrame,
-                      cells: DataFrame) -> DataFrame:
+def file_inventory_of(files: DataFrame, lines: DataFrame, headers: DataFrame, parsed: DataFrame) -> DataFrame:
     """One quality row per listed file version in ``files``, empty and header-only files included."""
     own = matrix.lines_of(lines, files)
     text = clean_line(F.col("line"))
@@ -55,10 +61,8 @@ def file_inventory_of(files: DataFrame, lines: DataFrame, headers: DataFrame, pa
         F.count_if(~accepted).alias("n_rejected"),
         F.count_if(accepted).alias("n_accepted"),
         F.count_distinct(F.when(accepted, F.col("model_id"))).alias("n_models"),
-    )
-    cell_stats = cells.groupBy("file_id").agg(
-        F.count_if(F.col("dependency_score").isNull()).alias("n_null"),
-        F.count_if(F.isnan("dependency_score")).alias("n_nan"),
+        F.sum(F.size(F.filter(matrix.kept_values(), lambda c: c.isin(*MISSING_TOKENS)))).alias("n_null"),
+        F.sum(F.size(F.filter(matrix.kept_values(), lambda c: c == NAN_TOKEN))).alias("n_nan"),
     )
     n_genes = F.coalesce(F.col("n_fields") - 1, F.lit(0)).cast("int")
     zero = F.lit(0).cast("bigint")
@@ -67,7 +71,6 @@ def file_inventory_of(files: DataFrame, lines: DataFrame, headers: DataFrame, pa
         .join(headers.select("file_id", "n_fields"), "file_id", "left")
         .join(line_stats, "file_id", "left")
         .join(parse_stats, "file_id", "left")
-        .join(cell_stats, "file_id", "left")
         .select(
             "file_id",
             "path",
@@ -142,31 +145,24 @@ def duplicate_model_ids_of(metadata: DataFrame, columns=MODEL_SHEET_COLUMNS) ->
     )
 
 
-def models_without_metadata_of(effects: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Screened model ids equal to no ModelID, with their effect rows and files."""
-    per_model = effects.groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file_id").alias("n_files")
-    )
+def models_without_metadata_of(screened: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Model ids of ``matrix.screened_lines`` equal to no ModelID, with their effect rows and files."""
+    per_model = screened.groupBy("model_id").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))
     described = metadata.where(F.col("ModelID").isNotNull()).select(F.col("ModelID").alias("model_id")).distinct()
     return per_model.join(broadcast_if_within(described, MAX_BROADCAST_ROWS), "model_id", "left_anti")
 
 
-def screened_models(effects: DataFrame) -> DataFrame:
-    return effects.select("model_id").distinct()
-
-
-def unscreened_models_of(effects: DataFrame, metadata: DataFrame) -> DataFrame:
-    """ModelIDs of the sheets that no current score file screens, with their row counts."""
+def unscreened_models_of(screened: DataFrame, metadata: DataFrame) -> DataFrame:
+    """ModelIDs of the sheets that are no model_id of ``screened``, with their row counts."""
     listed = metadata.where(F.col("ModelID").isNotNull()).groupBy("ModelID").agg(F.count(F.lit(1)).alias("n_rows"))
-    screened = screened_models(effects).withColumnRenamed("model_id", "ModelID")
-    return listed.join(screened, "ModelID", "left_anti")
+    return listed.join(screened.select(F.col("model_id").alias("ModelID")).distinct(), "ModelID", "left_anti")
 
 
-def lineage_model_counts_of(metadata: DataFrame, effects: DataFrame) -> DataFrame:
-    """Per lineage (NULL as its own group): listed ModelIDs and those screened."""
+def lineage_model_counts_of(metadata: DataFrame, screened: DataFrame) -> DataFrame:
+    """Per lineage (NULL as its own group): listed ModelIDs and those that are a model_id of ``screened``."""
     pairs = metadata.select("OncotreeLineage", "ModelID").distinct()
-    screened = screened_models(effects).select(F.col("model_id").alias("ModelID"), F.lit(True).alias("screened"))
-    flagged = pairs.join(screened, "ModelID", "left")
+    models = screened.select(F.col("model_id").alias("ModelID")).distinct().withColumn("screened", F.lit(True))
+    flagged = pairs.join(models, "ModelID", "left")
     return flagged.groupBy("OncotreeLineage").agg(
         F.count("ModelID").alias("n_listed"),
         F.count("screened").alias("n_screened"),
@@ -191,18 +187,21 @@ def symbol_entrez_conflicts_of(catalog: DataFrame) -> DataFrame:
 
 def check_null_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no effect row lacks a gene symbol."""
-    return check_null_symbols_of(Screen(spark, data_dir).effects)
+    s = Screen(spark, data_dir)
+    return check_null_symbols_of(s.headers, s.screened)
 
 
 def check_control_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the control genes SNRPD3 and RPL15 score as essential on average."""
-    return check_control_genes_of(Screen(spark, data_dir).effects)
+    s = Screen(spark, data_dir)
+    controls = s.catalog.where(F.col("gene_symbol").isin(*CONTROL_GENES))
+    return check_control_genes_of(matrix.effects_of_genes(s.lines, s.headers, controls))
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality summary per current score file."""
     s = Screen(spark, data_dir)
-    return file_inventory_of(s.effect_files, s.lines, s.headers, s.parsed, s.cells)
+    return file_inventory_of(s.effect_files, s.lines, s.headers, s.parsed)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,19 +229,19 @@ def duplicate_model_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def models_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screened model ids that no model sheet describes."""
     s = Screen(spark, data_dir)
-    return models_without_metadata_of(s.effects, s.metadata)
+    return models_without_metadata_of(s.screened, s.metadata)
 
 
 def unscreened_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models listed in the current sheets that no current score file screens."""
     s = Screen(spark, data_dir)
-    return unscreened_models_of(s.effects, s.metadata)
+    return unscreened_models_of(s.screened, s.metadata)
 
 
 def lineage_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lineage, listed models and how many of them were screened."""
     s = Screen(spark, data_dir)
-    return lineage_model_counts_of(s.metadata, s.effects)
+    return lineage_model_counts_of(s.metadata, s.screened)
 
 
 def symbol_entrez_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,6 +192,16 @@ class Screen:
         """The effect rows: file_id, model_id, gene_symbol, entrez_id, dependency_score."""
         return matrix.effect_rows(self.cells)
 
+    @cached_property
+    def screened(self) -> DataFrame:
+        """Accepted lines and effect rows per file and model, counted without exploding cells."""
+        return matrix.screened_lines(self.parsed)
+
+    @cached_property
+    def symbols(self) -> DataFrame:
+        """The distinct gene symbols of the effect rows."""
+        return matrix.screened_symbols(self.headers, self.screened)
+
     @cached_property
     def catalog(self) -> DataFrame:
         return matrix.header_catalog(self.headers)

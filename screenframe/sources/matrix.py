@@ -105,7 +105,7 @@ def parsed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Columns: file_id, line_no, model_id (first field as written, unquoted),
     n_fields (of the line), values (cell texts after unquoting), reason
     (NULL for an accepted line, else too_few_fields, too_many_fields or
-    bad_cell), plus the header arrays of the file.
+    bad_cell), plus the file's other columns of ``headers``, its arrays.
 
     The whole parse is plain codegen'd expressions (no per-field lambdas):
     one possessive regex over the value part proves every cell valid, and
@@ -158,10 +158,7 @@ def parsed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "n_fields",
         values.alias("values"),
         reason.alias("reason"),
-        "headers",
-        "symbols",
-        "entrez_ids",
-        "entrez_greedy",
+        *[c for c in headers.columns if c not in ("file_id", "n_fields", "has_bom")],
     )
 
 
@@ -210,6 +207,45 @@ def effect_rows(cells: DataFrame) -> DataFrame:
     return cells.select(*EFFECT_COLUMNS)
 
 
+def effects_of_genes(lines: DataFrame, headers: DataFrame, genes: DataFrame) -> DataFrame:
+    """The effect rows of some gene columns only, given as rows of ``header_catalog``.
+
+    Their places are known from the headers, so each line gives up just these
+    cells, and files without any of the genes are not parsed.
+    """
+    columns = genes.groupBy("file_id").agg(F.collect_list(F.struct("gene_pos", "gene_symbol", "entrez_id")).alias("genes"))
+    wanted = headers.select("file_id", "n_fields").join(columns, "file_id").withColumn("n_genes", F.size("genes"))
+    parsed = parsed_lines(lines, broadcast_if_within(wanted, MAX_BROADCAST_HEADER_CELLS, weight="n_genes"))
+    # As in long_cells, rejected lines explode to nothing instead of being filtered.
+    gene = F.explode_outer(F.when(F.col("reason").isNull(), F.col("genes"))).alias("gene")
+    return parsed.select("file_id", "model_id", "values", gene).where(F.col("gene").isNotNull()).select(
+        "file_id",
+        "model_id",
+        "gene.gene_symbol",
+        "gene.entrez_id",
+        parse_cell(F.get("values", F.col("gene.gene_pos") - 1)).alias("dependency_score"),
+    )
+
+
+def screened_lines(parsed: DataFrame) -> DataFrame:
+    """Per file and model with effect rows: n_lines accepted lines and the n_rows effect rows they hold.
+
+    Counted from the lines and the width of their headers, without a look at single cells.
+    """
+    width = F.when(F.col("reason").isNull(), F.size("headers")).otherwise(0)
+    return (
+        parsed.groupBy("file_id", "model_id")
+        .agg(F.count_if(width > 0).alias("n_lines"), F.sum(width).alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+    )
+
+
+def screened_symbols(headers: DataFrame, screened: DataFrame) -> DataFrame:
+    """The gene symbols that occur in effect rows: those of the headers of files with accepted lines."""
+    filled = headers.join(screened.select("file_id").distinct(), "file_id", "left_semi")
+    return filled.select(F.explode("symbols").alias("gene_symbol")).distinct()
+
+
 def kept_values(reason: str = "reason", values: str = "values") -> Column:
     """The cell texts of an accepted line; no cells for a rejected one."""
     return F.when(F.col(reason).isNull(), F.col(values)).otherwise(F.array().cast("array<string>"))

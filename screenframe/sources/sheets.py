@@ -13,6 +13,8 @@ from screenframe.sources.matrix import lines_of
 _INT = r"^[+-]?\d{1,18}$"
 _DOUBLE = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 _BOOL = r"^(?i)(?:true|false)$"
+_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 
 
 class MissingSheetError(FileNotFoundError):
@@ -44,8 +46,8 @@ def metadata_rows(lines: DataFrame, sheets: DataFrame, columns=MODEL_SHEET_COLUM
 def infer_types(rows: DataFrame, columns) -> DataFrame:
     """Cast text columns to the narrowest type all their non-NULL values fit.
 
-    INT, BIGINT, DOUBLE, BOOLEAN or STRING, decided by one aggregate pass.  A
-    column without values stays STRING.
+    INT, BIGINT, DOUBLE, BOOLEAN, DATE, TIMESTAMP or STRING, decided by one
+    aggregate pass.  A column without values stays STRING.
     """
     checks = []
     for name in columns:
@@ -54,6 +56,8 @@ def infer_types(rows: DataFrame, columns) -> DataFrame:
         checks.append(F.count(c).alias(f"{name}__values"))
         for tag, pattern in (("int", _INT), ("double", _DOUBLE), ("bool", _BOOL)):
             checks.append(F.bool_and(~present | c.rlike(pattern)).alias(f"{name}__{tag}"))
+        for tag, pattern in (("date", _DATE), ("timestamp", _TIMESTAMP)):
+            checks.append(F.bool_and(~present | (c.rlike(pattern) & c.try_cast(tag).isNotNull())).alias(f"{name}__{tag}"))
         checks.append(
             F.bool_and(~present | (c.try_cast("int").isNotNull() & c.rlike(_INT))).alias(f"{name}__small")
         )
@@ -70,6 +74,10 @@ def infer_types(rows: DataFrame, columns) -> DataFrame:
             dtype = "double"
         elif fits[f"{name}__bool"]:
             dtype = "boolean"
+        elif fits[f"{name}__date"]:
+            dtype = "date"
+        elif fits[f"{name}__timestamp"]:
+            dtype = "timestamp"
         else:
             dtype = "string"
         out.append(F.col(name).cast(dtype).alias(name) if dtype != "string" else F.col(name))

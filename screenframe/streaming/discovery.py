@@ -142,8 +142,7 @@ def stream_file_quality_into(spark: SparkSession, data_dir: str, root: str) -> D
         versions = broadcast_if_within(batch.select("file_id", "path"), MAX_BROADCAST_ROWS)
         headers = matrix.measured_headers(matrix.file_headers(lines, versions))
         parsed = matrix.parsed_lines(lines, headers)
-        cells = matrix.long_cells(parsed)
-        store.write(file_inventory_of(versions, lines, headers, parsed, cells), mode="append", tag=tag)
+        store.write(file_inventory_of(versions, lines, headers, parsed), mode="append", tag=tag)
 
     run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/quality")
     schema = (

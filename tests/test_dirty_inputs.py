@@ -31,6 +31,11 @@ def test_column_without_values_is_text(spark):
     assert dict(infer_types(rows, ["a", "b"]).dtypes) == {"a": "int", "b": "string"}
 
 
+def test_dates_and_timestamps_are_inferred(spark):
+    rows = spark.createDataFrame([("2025-01-31", "2025-01-31", "2025-01-31"), (None, "2025-02-01 10:30:00", "2025-02-30")], "a string, b string, c string")
+    assert dict(infer_types(rows, ["a", "b", "c"]).dtypes) == {"a": "date", "b": "timestamp", "c": "string"}
+
+
 def test_lineage_without_model_ids_is_listed(spark):
     metadata = spark.createDataFrame([("Lung", "m1"), ("Lung", "m2"), ("Skin", None)], "OncotreeLineage string, ModelID string")
     effects = spark.createDataFrame([("m1",)], "model_id string")

@@ -11,6 +11,7 @@ from screenframe.operators import search as search_ops
 from screenframe.plans import effects as effect_jobs
 from screenframe.plans import quality, searches
 from screenframe.plans.screen import Screen
+from screenframe.sources import matrix
 from tests.fixtures import MODELS, golden_folder, ts
 
 
@@ -108,13 +109,32 @@ def test_histogram_with_seven_bins(golden):
 
 
 def test_quality_checks(golden):
-    q1 = quality.check_null_symbols_of(golden.effects).first()
+    q1 = quality.check_null_symbols_of(golden.headers, golden.screened).first()
     assert (q1.n_rows, q1.n_null, q1.passed) == (32, 0, True)
     q2 = {r.gene_symbol: r.passed for r in
           quality.check_control_genes_of(golden.effects, ["RPL15", "SNRPD3", "TP53", "ABSENT"]).collect()}
     assert q2 == {"RPL15": True, "SNRPD3": True, "TP53": False, "ABSENT": False}
 
 
+def test_inventory_counts_cells(golden):
+    row = quality.file_inventory_of(golden.effect_files, golden.lines, golden.headers, golden.parsed).first()
+    assert (row.n_genes, row.n_lines, row.n_rejected, row.n_models, row.n_cells, row.n_null, row.n_nan) == (8, 4, 0, 4, 32, 6, 0)
+
+
+def test_line_level_jobs_explode_no_cells(golden):
+    inventory = quality.file_inventory_of(golden.effect_files, golden.lines, golden.headers, golden.parsed)
+    terms = searches.normalize_terms_of(golden.searches, golden.symbols)
+    for rows in (inventory, golden.screened, terms):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "explode(values" not in plan and "posexplode" not in plan
+
+
+def test_only_searched_genes_leave_the_lines(golden):
+    genes = golden.catalog.where("gene_symbol = 'TP53'")
+    rows = matrix.effects_of_genes(golden.lines, golden.headers, genes)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, golden.effects.where("gene_symbol = 'TP53'").collect()))
+
+
 def test_metadata_is_text_and_empty_fields_are_null(golden):
     rows = {r.ModelID: r for r in golden.metadata.collect()}
     assert rows["ACH-000001"].Age == "60"
