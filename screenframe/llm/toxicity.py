@@ -33,6 +33,8 @@ MAX_TEXTS = 20_000
 MAX_INSULTS = 1_000
 MAX_EXAMPLES = 6_000
 LANDMARKS = 600
+# Different letters put in at each place of an insult, to show it disguised.
+LETTERS = 4
 # Times that the clean words which look most like insults join the examples.
 ROUNDS = 2
 
@@ -50,6 +52,7 @@ MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint
 
 # Digits and signs written for letters.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
+WORD = re.compile(r"[^\W\d_]+")
 SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 
 # Scored words remembered by one Python process; beyond it the memory starts anew.
@@ -109,10 +112,17 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * highest + self.shift, -30, 30)))
 
 
-def _fit(x: np.ndarray, positive: np.ndarray, ridge: float, hinge: bool) -> np.ndarray:
-    """Weights of a linear machine with a constant last column: squared hinge loss (classes count alike) or logistic loss."""
+def _fit(x: np.ndarray, positive: np.ndarray, ridge: float, hinge: bool, count: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weights of a linear machine with a constant last column: squared hinge loss (classes count alike) or logistic loss.
+
+    Each row stands for ``count`` examples.
+    """
     x, sign = np.column_stack([x, np.ones(len(x))]), np.where(positive, 1.0, -1.0)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)) if hinge else np.full(len(x), 1 / len(x))
+    share = np.ones(len(x)) * count
+    if hinge:
+        share *= np.where(positive, 0.5 / max(share[positive].sum(), 1), 0.5 / max(share[~positive].sum(), 1))
+    else:
+        share /= share.sum()
     penalty = np.diag([*[ridge] * (x.shape[1] - 1), ridge * 1e-3])
     w = np.zeros(x.shape[1])
     for _ in range(50):
@@ -130,16 +140,29 @@ def _fit(x: np.ndarray, positive: np.ndarray, ridge: float, hinge: bool) -> np.n
     return w
 
 
-def fit_words(insults: list[str], clean: list[str], landmarks: int = LANDMARKS, seed: int = 42) -> Model:
-    """The support vector machine that tells ``insults`` from ``clean`` words.
+def with_letter(word: str, random: np.random.Generator, place: int | None = None) -> str:
+    """``word`` with a random letter put in at ``place``, or anywhere inside."""
+    place = random.integers(1, len(word)) if place is None else place
+    return word[:place] + "abcdefghijklmnopqrstuvwxyz"[random.integers(26)] + word[place:]
+
+
+def disguised(text: str, insults: frozenset[str]) -> str:
+    """``text`` in lower case with a letter put in at a random place in each of the ``insults``."""
+    random = np.random.default_rng(len(text))
+    return WORD.sub(lambda w: with_letter(w[0], random) if w[0] in insults and len(w[0]) > 1 else w[0], text.lower())
+
+
+def fit_words(insults: dict[str, int], clean: list[str], landmarks: int = LANDMARKS, seed: int = 42) -> Model:
+    """The support vector machine that tells ``insults``, given with their counts, from ``clean`` words.
 
-    Every insult is also shown with a character put in at each place, so that
+    Every insult is also shown with letters put in at each place, so that
     such forms are learned and the plain ones stand well clear of the rest.
     """
     random = np.random.default_rng(seed)
-    letter = lambda: "abcdefghijklmnopqrstuvwxyz"[random.integers(26)]
-    changed = [w[:i] + letter() + w[i:] for w in insults for i in range(1, len(w))]
-    words = [*insults, *changed, *clean]
+    places = [(w, i, k / (len(w) - 1)) for w, k in insults.items() for i in range(1, len(w))]
+    changed = [(with_letter(w, random, i), k / LETTERS) for w, i, k in places for _ in range(LETTERS)]
+    words = [*insults, *(w for w, _ in changed), *clean]
+    count = np.array([*insults.values(), *(k for _, k in changed), *[1] * len(clean)], float)
     positive = np.arange(len(words)) < len(insults) + len(changed)
     half = landmarks // 2
     chosen = np.concatenate([random.permutation(len(insults))[:half], positive.sum() + random.permutation(len(clean))[:half]])
@@ -160,7 +183,7 @@ def fit_words(insults: list[str], clean: list[str], landmarks: int = LANDMARKS,
     values, vectors = np.linalg.eigh((of_landmark.T @ of_landmark).astype(float))
     strong = values > 1e-5 * values.max()
     whiten = vectors[:, strong] / np.sqrt(values[strong])
-    *w, bias = _fit(kernel @ whiten, positive, 1e-5, hinge=True)
+    *w, bias = _fit(kernel @ whiten, positive, 1e-5, hinge=True, count=count)
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     weights[features] = of_landmark @ (whiten @ w)
     return Model(weights, float(bias))
@@ -191,8 +214,8 @@ def _first(words: DataFrame, limit: int, *order: Column) -> list[str]:
     return [r["word"] for r in words.orderBy(*order, "word").limit(limit).select("word").collect()]
 
 
-def _examples(texts: DataFrame) -> tuple[list[str], DataFrame]:
-    """The insults of labelled ``texts`` (text, toxic), and all words of clean sentences with their counts.
+def _examples(texts: DataFrame) -> tuple[dict[str, int], DataFrame]:
+    """The insults, with their counts, of labelled ``texts`` (text, toxic), and all words of clean sentences with their counts.
 
     A sentence found in a toxic and in a clean text is clean, and counts once
     however often it is copied.
@@ -204,7 +227,7 @@ def _examples(texts: DataFrame) -> tuple[list[str], DataFrame]:
     total = sentences.agg(F.avg("toxic")).first()[0]
     clean = words.where("k < n")
     if not total or total == 1:
-        return [], clean
+        return {}, clean
     stems = F.explode(F.array_distinct(F.array("word", *(F.substring("word", 1, n) for n in STEM_LENGTHS))))
     rate = F.col("k") / F.col("n")
     other = F.when(F.col("k") < F.col("n"), (F.col("n") - F.col("k")) * F.log((1 - rate) / (1 - total))).otherwise(0)
@@ -216,12 +239,14 @@ def _examples(texts: DataFrame) -> tuple[list[str], DataFrame]:
         .where((F.col("k") > 0) & (rate >= MIN_PURITY)).where(evidence >= MIN_EVIDENCE)
     )
     insults = words.select("word", "k", stems.alias("stem")).join(telling.select("stem"), "stem", "left_semi").groupBy("word").agg(F.max("k").alias("k"))
-    return _first(insults, MAX_INSULTS, F.desc("k")), clean
+    return {r["word"]: r["k"] for r in insults.orderBy(F.desc("k"), "word").limit(MAX_INSULTS).collect()}, clean
 
 
 def train(labelled: DataFrame) -> Model:
     """The model of ``labelled`` (text, toxic 0 or 1), which should hold at most ``MAX_TEXTS`` rows.
 
+    The steps to a probability are fitted on the texts as they stand and on the
+    toxic ones with a letter put into their insults, so that these are found too.
     Null texts and labels are left out.  If the labels point out no insults,
     every text scores close to 0.
     """
@@ -234,7 +259,10 @@ def train(labelled: DataFrame) -> Model:
     for _ in range(ROUNDS):
         chosen.update(_first(clean, MAX_EXAMPLES, _highest(F.col("word"), model).desc()))
         model = fit_words(insults, sorted(chosen.difference(insults)))
-    seen = texts.select(_highest(F.col("text"), model).alias("highest"), "toxic").toPandas()
+    known = frozenset(insults)
+    disguise = F.pandas_udf(lambda part: part.map(lambda text: disguised(text, known)), "string")
+    shown = texts.union(texts.where("toxic = 1").select(disguise("text"), "toxic"))
+    seen = shown.select(_highest(F.col("text"), model).alias("highest"), "toxic").toPandas()
     slope, shift = _fit(seen[["highest"]].to_numpy(), seen["toxic"].to_numpy() == 1, 1e-4, hinge=False)
     return Model(model.weights, model.bias, float(slope), float(shift))
 
