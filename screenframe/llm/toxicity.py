@@ -53,11 +53,21 @@ MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint
 # Digits and signs written for letters.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 WORD = re.compile(r"[^\W\d_]+")
+# What a word is cut at: punctuation that can't stand for a letter, and everything but letters.
+CUTS = re.compile(r"(?:[^\w$@]|_)+"), re.compile(r"[\W\d_]+")
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+# Longer runs of letters in other scripts are taken for several words, too.
+LONG_RUN = 24
+# Letters of long runs that are searched at once.
+STRETCH = 1 << 16
 SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 
 # Scored words remembered by one Python process; beyond it the memory starts anew.
 MEMORY = 1_000_000
 TEXTS_AT_ONCE = 256
+# Longer units are not remembered.
+REMEMBERED = 64
 
 
 def letters(word: str) -> str:
@@ -76,6 +86,23 @@ def units(text: str) -> set[str]:
     return {*text.split(), *("".join(run.split()) for run in SPACED.findall(text))}
 
 
+def forms(unit: str) -> set[str]:
+    """What a unit may stand for: all its letters as one word, and each run of letters between its other signs."""
+    if unit.isalpha():
+        return {letters(unit)}
+    unit = unicodedata.normalize("NFKC", unit)
+    return {letters(unit), *(letters(part) for cut in CUTS for part in cut.split(unit) if part)}
+
+
+def hashed(characters: list[np.ndarray]) -> np.ndarray:
+    """The place in the table of each subsequence of four characters."""
+    first, *others = characters
+    mixed = first * MULTIPLIERS[0]
+    for character, multiplier in zip(others, MULTIPLIERS[1:]):
+        mixed = (mixed ^ mixed >> np.uint64(15)) * np.uint64(31) + character * multiplier
+    return ((mixed ^ mixed >> np.uint64(29)) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word number, hashed subsequence, discount) of every subsequence of ``words``, each scaled to length 1."""
     marked = [f"\n{w}\n" for w in words]
@@ -85,11 +112,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for offsets in OFFSETS:
         end = len(codes) - offsets[-1]
         start = np.flatnonzero(word[: max(end, 0)] == word[offsets[-1] :][: max(end, 0)])
-        hashed = codes[start] * MULTIPLIERS[0]
-        for offset, multiplier in zip(offsets, MULTIPLIERS[1:]):
-            hashed = (hashed ^ hashed >> np.uint64(15)) * np.uint64(31) + codes[start + offset] * multiplier
-        hashed = (hashed ^ hashed >> np.uint64(29)) & np.uint64((1 << TABLE_BITS) - 1)
-        found.append((word[start], hashed.astype(np.int64), np.full(len(start), GAP_DISCOUNT ** (offsets[-1] - 3))))
+        found.append((word[start], hashed([codes[start + offset] for offset in (0, *offsets)]), np.full(len(start), GAP_DISCOUNT ** (offsets[-1] - 3))))
     number, feature, value = (np.concatenate(x) for x in zip(*found))
     length = np.sqrt(np.bincount(number, value**2, len(words)))
     return number, feature, value / np.maximum(length, 1e-9)[number]
@@ -97,17 +120,67 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Model:
-    """Weights of hashed subsequences, and the steps from a text's highest word score to a probability."""
+    """Weights of hashed subsequences, and the steps from a text's highest word score to a probability.
+
+    ``sizes`` are the lengths of the insults, as they are and with a letter put in.
+    """
 
     weights: np.ndarray
     bias: float
     slope: float = 1.0
     shift: float = 0.0
+    sizes: tuple[int, ...] = ()
 
     def words(self, words: list[str]) -> np.ndarray:
         number, feature, value = subsequences(words)
         return np.bincount(number, value * self.weights[feature], len(words)) + self.bias
 
+    def within(self, runs: list[str]) -> np.ndarray:
+        """For each run the highest score of all its parts that are as long as an insult, each taken for a word.
+
+        A part's score is a difference of running sums, so the work doesn't grow with the length of the parts.
+        """
+        highest, overlap = np.full(len(runs), -np.inf), max(self.sizes, default=1) - 1
+        pieces = [(k, run[b : b + STRETCH + overlap]) for k, run in enumerate(runs) for b in range(0, max(len(run) - overlap, 1), STRETCH)]
+        ends = np.cumsum([len(piece) for _, piece in pieces]) // STRETCH
+        for at in np.split(np.arange(len(pieces)), np.flatnonzero(np.diff(ends)) + 1):
+            lengths = [len(pieces[k][1]) for k in at]
+            piece, run = np.repeat(at, lengths), np.repeat([pieces[k][0] for k in at], lengths)
+            part = np.frombuffer("".join(pieces[k][1] for k in at).encode("utf-32-le"), "<u4").astype(np.uint64)
+            codes, edge = np.pad(part, (1, MAX_SPAN + 1)), np.full(len(part) + 1, ord("\n"), np.uint64)
+            sums = {size: np.zeros(len(part) - size + 1) for size in self.sizes if size <= len(part)}
+            for offsets in OFFSETS:
+                span, discount = offsets[-1], GAP_DISCOUNT ** (offsets[-1] - 3)
+                first, second, third, last = (codes[o : o + len(edge)] for o in (0, *offsets))
+                inner, head, tail, both = (
+                    discount * self.weights[hashed([a, second, third, b])] for a, b in ((first, last), (edge, last), (first, edge), (edge, edge))
+                )
+                running = np.append(0.0, np.cumsum(inner, dtype=float))
+                # A part that starts at i has its edges at i and i + size + 1 in ``codes``.
+                for size, total in sums.items():
+                    n = len(total)
+                    if span < size:
+                        total += running[size + 1 - span :][:n] - running[1 : n + 1]
+                    if span <= size:
+                        total += head[:n] + tail[size + 1 - span :][:n]
+                    elif span == size + 1:
+                        total += both[:n]
+            for size, total in sums.items():
+                length = np.sqrt(sum(GAP_DISCOUNT ** (2 * o[-1] - 6) * max(size + 2 - o[-1], 0) for o in OFFSETS))
+                whole = piece[: len(total)] == piece[size - 1 :]
+                np.maximum.at(highest, run[: len(total)][whole], total[whole] / max(length, 1e-9) + self.bias)
+        return highest
+
+    def units(self, units: list[str]) -> list[float]:
+        """The highest score of each unit's forms, and of the parts of those that may hold several words."""
+        found = [forms(unit) for unit in units]
+        words = list(set().union(*found))
+        scores = dict(zip(words, self.words(words).tolist()))
+        runs = [word for word in words if len(word) > LONG_RUN or UNSPACED.search(word)]
+        for run, score in zip(runs, self.within(runs).tolist() if runs else []):
+            scores[run] = max(scores[run], score)
+        return [max(map(scores.__getitem__, f)) for f in found]
+
     def probability(self, highest: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * highest + self.shift, -30, 30)))
 
@@ -186,7 +259,8 @@ def fit_words(insults: dict[str, int], clean: list[str], landmarks: int = LANDMA
     *w, bias = _fit(kernel @ whiten, positive, 1e-5, hinge=True, count=count)
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     weights[features] = of_landmark @ (whiten @ w)
-    return Model(weights, float(bias))
+    sizes = {len(w) + more for w in insults for more in (0, 1)}
+    return Model(weights, float(bias), sizes=tuple(sorted(sizes)))
 
 
 _scores: dict[int, dict[str, float]] = {}
@@ -205,8 +279,10 @@ def highest_word(texts: pd.Series, model: Model) -> np.ndarray:
         new = list(set().union(*words).difference(known))
         for start in range(0, len(new), 1 << 14):
             part = new[start : start + (1 << 14)]
-            known.update(zip(part, model.words([letters(w) for w in part]).tolist()))
+            known.update(zip(part, model.units(part)))
         found += [max(map(known.__getitem__, w), default=known[""]) for w in words]
+        for long in filter(lambda w: len(w) > REMEMBERED, new):
+            del known[long]
     return np.array(found)
 
 
@@ -222,7 +298,8 @@ def _examples(texts: DataFrame) -> tuple[dict[str, int], DataFrame]:
     """
     sentences = texts.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+\s*")).alias("sentence"), "toxic")
     sentences = sentences.groupBy("sentence").agg(F.min("toxic").alias("toxic"))
-    word = F.explode(F.array_distinct(F.split(F.regexp_replace("sentence", r"[^\p{L}\s]", ""), r"\s+")))
+    joined, apart = (F.split(F.regexp_replace("sentence", r"[^\p{L}\s]", sign), r"\s+") for sign in ("", " "))
+    word = F.explode(F.array_union(joined, apart))
     words = stored(sentences.select(word.alias("word"), "toxic").where("word != ''").groupBy("word").agg(F.sum("toxic").alias("k"), F.count("toxic").alias("n")))
     total = sentences.agg(F.avg("toxic")).first()[0]
     clean = words.where("k < n")
@@ -264,7 +341,7 @@ def train(labelled: DataFrame) -> Model:
     shown = texts.union(texts.where("toxic = 1").select(disguise("text"), "toxic"))
     seen = shown.select(_highest(F.col("text"), model).alias("highest"), "toxic").toPandas()
     slope, shift = _fit(seen[["highest"]].to_numpy(), seen["toxic"].to_numpy() == 1, 1e-4, hinge=False)
-    return Model(model.weights, model.bias, float(slope), float(shift))
+    return Model(model.weights, model.bias, float(slope), float(shift), model.sizes)
 
 
 def _highest(text: Column, model: Model) -> Column:
