@@ -42,6 +42,9 @@ ROUNDS = 2
 MIN_EVIDENCE = 25.0
 MIN_PURITY = 0.95
 STEM_LENGTHS = (4, 5, 6)
+# In scripts without spaces, all parts of these lengths are taken for words.
+PART_LENGTHS = (2, 3, 4)
+UNSPACED_SCRIPTS = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 
 TABLE_BITS = 20
 GAP_DISCOUNT = 0.6
@@ -234,6 +237,8 @@ def fit_words(insults: dict[str, int], clean: list[str], landmarks: int = LANDMA
     random = np.random.default_rng(seed)
     places = [(w, i, k / (len(w) - 1)) for w, k in insults.items() for i in range(1, len(w))]
     changed = [(with_letter(w, random, i), k / LETTERS) for w, i, k in places for _ in range(LETTERS)]
+    harmless = set(clean)
+    changed = [(w, k) for w, k in changed if w not in harmless]
     words = [*insults, *(w for w, _ in changed), *clean]
     count = np.array([*insults.values(), *(k for _, k in changed), *[1] * len(clean)], float)
     positive = np.arange(len(words)) < len(insults) + len(changed)
@@ -299,7 +304,8 @@ def _examples(texts: DataFrame) -> tuple[dict[str, int], DataFrame]:
     sentences = texts.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+\s*")).alias("sentence"), "toxic")
     sentences = sentences.groupBy("sentence").agg(F.min("toxic").alias("toxic"))
     joined, apart = (F.split(F.regexp_replace("sentence", r"[^\p{L}\s]", sign), r"\s+") for sign in ("", " "))
-    word = F.explode(F.array_union(joined, apart))
+    parts = (F.regexp_extract_all("sentence", F.lit(f"(?=([{UNSPACED_SCRIPTS}]{{{n}}}))"), F.lit(1)) for n in PART_LENGTHS)
+    word = F.explode(F.array_distinct(F.concat(joined, apart, *parts)))
     words = stored(sentences.select(word.alias("word"), "toxic").where("word != ''").groupBy("word").agg(F.sum("toxic").alias("k"), F.count("toxic").alias("n")))
     total = sentences.agg(F.avg("toxic")).first()[0]
     clean = words.where("k < n")
@@ -310,7 +316,7 @@ def _examples(texts: DataFrame) -> tuple[dict[str, int], DataFrame]:
     other = F.when(F.col("k") < F.col("n"), (F.col("n") - F.col("k")) * F.log((1 - rate) / (1 - total))).otherwise(0)
     evidence = 2 * (F.col("k") * F.log(rate / total) + other)
     telling = (
-        words.where(F.length("word") >= min(STEM_LENGTHS))
+        words.where(F.length("word") > 1)  # a single character has no subsequence to weigh
         .select(stems.alias("stem"), "k", "n")
         .groupBy("stem").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
         .where((F.col("k") > 0) & (rate >= MIN_PURITY)).where(evidence >= MIN_EVIDENCE)
@@ -338,9 +344,12 @@ def train(labelled: DataFrame) -> Model:
         model = fit_words(insults, sorted(chosen.difference(insults)))
     known = frozenset(insults)
     disguise = F.pandas_udf(lambda part: part.map(lambda text: disguised(text, known)), "string")
-    shown = texts.union(texts.where("toxic = 1").select(disguise("text"), "toxic"))
-    seen = shown.select(_highest(F.col("text"), model).alias("highest"), "toxic").toPandas()
-    slope, shift = _fit(seen[["highest"]].to_numpy(), seen["toxic"].to_numpy() == 1, 1e-4, hinge=False)
+    changed = F.when(F.col("toxic") == 1, disguise("text"))
+    seen = texts.select("toxic", _highest(F.col("text"), model).alias("plain"), _highest(changed, model).alias("changed")).toPandas()
+    # Toxic texts without a word on the insults' side can't be told from clean ones and would only flatten the steps.
+    toxic = seen[(seen["toxic"] == 1) & (seen["plain"] > 0)]
+    highest = np.concatenate([seen.loc[seen["toxic"] == 0, "plain"], toxic["plain"], toxic["changed"]])
+    slope, shift = _fit(highest[:, None], np.arange(len(highest)) >= (seen["toxic"] == 0).sum(), 1e-4, hinge=False)
     return Model(model.weights, model.bias, float(slope), float(shift), model.sizes)
 
 
