@@ -7,10 +7,24 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenframe.llm import byte_bpe, exact_dedup, inner_products, mixing, secret_scan, sharding, simhash, token_files, toxicity, url_reputation
+from screenframe.llm import (
+    byte_bpe,
+    collocations,
+    exact_dedup,
+    inner_products,
+    mixing,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    url_reputation,
+)
 from screenframe.llm.storage import shared_folder, stored
 
 SHARDS = 8
+TOP_PHRASES = 2000
 TOXIC_SCORE = 0.7
 
 
@@ -96,6 +110,27 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, whether it keeps the fixed limits, and whether it breaks a rule learned from the labels.
+
+    Documents over the limits teach no rules, as they go anyway.
+    """
+    described = _table(spark, data_dir, "documents").select("doc_id", quality_rules.statistics(F.col("text")).alias("found"))
+    rows = stored(described.select("doc_id", "found.*"))
+    labels = _table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    rules = quality_rules.train(rows.where(~quality_rules.breaks_limits()).join(labels, "doc_id"))
+    judged = rows.withColumn("base_failed", quality_rules.breaks_limits()).withColumn("broken_rule", quality_rules.broken_rule(rules))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("broken_rule").isNull()).alias("kept"), "broken_rule",
+    )
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every language's phrases whose words occur together most often for how often they occur."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), TOP_PHRASES)
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Model:
     """Learned from the labelled documents that are not held out."""
     labels = _table(spark, data_dir, "labels").where(~_held_out())
