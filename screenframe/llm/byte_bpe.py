@@ -10,7 +10,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,10 @@ PIECE = 50_000
 # into a space, and none looks back.
 SAFE_BOUNDARY = re.compile(r"(?<=[!-~])(?= [!-~])")
 
+# White space this long is encoded apart: the library's splitter steps back
+# through a run one character at a time and gives up on very long ones.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 def rank_bytes(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """The rank file's contents, read where the job is planned and sent with it; ``folder`` defaults to TOKENIZER_DIR."""
@@ -38,12 +44,12 @@ def rank_bytes(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's contents, built once per Python process."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens={}
+        "ranks", pat_str=pattern, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens={}
     )
 
 
@@ -55,13 +61,26 @@ def pieces(text: str, size: int = PIECE) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
+def token_ids(text: str, ranks: bytes) -> Iterator[int]:
+    """The ids of a text, those of a whole match for its very long white space.
+
+    In front of a visible character the last sign of a run belongs to what follows.
+    """
+    tokenizer, start = encoding(ranks), 0
+    for space in LONG_SPACE.finditer(text) if len(text) > PIECE else ():
+        end = space.end() - (space.end() < len(text))
+        yield from chain.from_iterable(map(tokenizer.encode_ordinary, pieces(text[start : space.start()])))
+        yield from encoding(ranks, r"\s+").encode_ordinary(text[space.start() : end])
+        start = end
+    yield from chain.from_iterable(map(tokenizer.encode_ordinary, pieces(text[start:])))
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of ``text`` as little-endian unsigned 32-bit integers; null and empty texts have none."""
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        tokenizer = encoding(ranks)
-        return texts.map(lambda t: b"".join(np.array(tokenizer.encode_ordinary(p), "<u4").tobytes() for p in pieces(t or "")))
+        return texts.map(lambda t: np.fromiter(token_ids(t or "", ranks), "<u4").tobytes())
 
     return ids(text)
 

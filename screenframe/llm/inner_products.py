@@ -29,6 +29,9 @@ VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 2048
 QUERIES_AT_ONCE = 256
 
+# Stands for a missing id, which comes last among equal scores.
+NO_ID = 2**63 - 1
+
 # Steps in which partial sums take in the rotated components, and the share of vectors that is few enough to stop.
 STEPS = 4
 FEW = 0.002
@@ -74,7 +77,7 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
-    """Rows of (id, vector, length, least) packed in order into blocks of at most ``size``."""
+    """Rows of (key, id, vector, length, least) packed in order into blocks of at most ``size``."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
@@ -88,6 +91,7 @@ def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
                         "longest": [part["length"].max()],
                         # The shortest vector that could still reach the k-th best score of one of the block's queries.
                         "reach": [float(reach.min())],
+                        "keys": [part["key"].to_numpy(np.int64).tobytes()],
                         "ids": [part["id"].to_numpy(np.int64).tobytes()],
                         "least": [part["least"].to_numpy(float).tobytes()],
                         "vectors": [_matrix(part["vector"], width).tobytes()],
@@ -95,7 +99,7 @@ def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
                 )
                 number += 1
 
-    return stored(rows.mapInPandas(pack, "block long, longest double, reach double, ids binary, least binary, vectors binary"))
+    return stored(rows.mapInPandas(pack, "block long, longest double, reach double, keys binary, ids binary, least binary, vectors binary"))
 
 
 def _tails(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -118,9 +122,9 @@ def _within_reach(q: np.ndarray, v: np.ndarray, least: np.ndarray, ends: np.ndar
 
 
 def best_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int
-) -> Iterator[pd.DataFrame]:
-    """Each query's k best vectors of a block (ties to the smaller id) among those with a score of at least ``least``."""
+    query_keys: np.ndarray, queries: np.ndarray, least: np.ndarray, keys: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of queries and of each one's k best vectors in a block (ties to the smaller id), and scores, which are at least ``least``."""
     ends = np.unique(np.linspace(0, len(axes), STEPS + 1).astype(int))[1:]
     v = vectors @ axes
     v_tails = _tails(v, ends)
@@ -128,7 +132,7 @@ def best_in_block(
         part = slice(start, start + QUERIES_AT_ONCE)
         row, column = _within_reach(queries[part] @ axes, v, least[part], ends, v_tails)
         row += start
-        other = query_ids[row] != ids[column]
+        other = query_keys[row] != keys[column]
         row, column = row[other], column[other]
         score = np.concatenate(
             [np.zeros(0, np.int64), *(_products(queries[row[i : i + 65536]], vectors[column[i : i + 65536]]) for i in range(0, len(row), 65536))]
@@ -138,7 +142,7 @@ def best_in_block(
         order = np.lexsort((ids[column], -score, row))
         row, column, score = row[order], column[order], score[order]
         keep = np.arange(len(row)) - np.searchsorted(row, row) < k
-        yield pd.DataFrame({"query_id": query_ids[row[keep]], "vec_id": ids[column[keep]], "score": score[keep]})
+        yield row[keep], column[keep], score[keep]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -146,30 +150,34 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers;
     ``is_query`` picks queries by their ``id``.  A query is not compared with
-    itself.  Null vectors and null ids take no part, shorter vectors end in
-    zeros, and of several vectors with one id the smallest counts.  Products
-    must fit 64 bits.  With fewer than ``k`` other vectors all are returned.
+    itself, but with all other rows, those of the same id included; several
+    queries of one id have their results side by side.  Rows without an id are
+    found like others and come last among equals.  Null vectors take no part,
+    and shorter ones end in zeros.  Products must fit 64 bits.  With fewer than
+    ``k`` other vectors all are returned, and an empty table has no results.
     """
-    rows = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).groupBy(F.col("vec_id").alias("id")).agg(F.min("vector").alias("vector"))
+    # Keys tell rows apart; those of rows without an id are negative.
+    rows = vectors.where(F.col("vector").isNotNull()).select(F.monotonically_increasing_id().alias("key"), F.col("vec_id").alias("id"), "vector")
+    rows = rows.select(F.expr("if(id is null, -1 - key, key)").alias("key"), F.coalesce("id", F.lit(NO_ID)).alias("id"), "vector")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = stored(rows.withColumn("length", F.sqrt(squares)))
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     axes = _axes(rows, width)
 
-    longest = rows.orderBy(F.desc("length"), "id").limit(LONGEST).toPandas()
-    first_ids, first_vectors = longest["id"].to_numpy(np.int64), _matrix(longest["vector"], width)
+    longest = rows.orderBy(F.desc("length"), "key").limit(LONGEST).toPandas()
+    first_keys, first_vectors = longest["key"].to_numpy(np.int64), _matrix(longest["vector"], width)
 
     @F.pandas_udf("double")
-    def to_beat(ids: pd.Series, queries: pd.Series) -> pd.Series:
+    def to_beat(keys: pd.Series, queries: pd.Series) -> pd.Series:
         scores = (_matrix(queries, width) @ first_vectors.T).astype(float)
-        scores[ids.to_numpy()[:, None] == first_ids] = -np.inf
-        few = len(first_ids) <= k
-        return pd.Series(np.full(len(ids), -np.inf) if few else np.partition(scores, -k, axis=1)[:, -k])
+        scores[keys.to_numpy()[:, None] == first_keys] = -np.inf
+        few = len(first_keys) <= k
+        return pd.Series(np.full(len(keys), -np.inf) if few else np.partition(scores, -k, axis=1)[:, -k])
 
     by_length = rows.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
     blocks = _blocks(by_length.withColumn("least", F.lit(0.0)), VECTORS_PER_BLOCK, width)
-    asked = rows.where(is_query).withColumn("least", to_beat("id", "vector"))
-    queries = _blocks(asked, QUERIES_PER_BLOCK, width).select(*(F.col(c).alias(f"q_{c}") for c in ("block", "reach", "ids", "least", "vectors")))
+    asked = rows.where("key >= 0").where(is_query).withColumn("least", to_beat("key", "vector"))
+    queries = _blocks(asked, QUERIES_PER_BLOCK, width).select(*(F.col(c).alias(f"q_{c}") for c in ("block", "reach", "keys", "ids", "least", "vectors")))
 
     # Which blocks of queries meet which blocks of vectors is settled on their outlines alone.
     outlines = queries.select("q_block", "q_reach").join(
@@ -181,11 +189,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         whole = lambda data: np.frombuffer(data, np.int64)
         for batch in batches:
             for p in batch.itertuples():
-                ids, query_ids = whole(p.ids), whole(p.q_ids)
-                yield from best_in_block(
-                    query_ids, whole(p.q_vectors).reshape(len(query_ids), width), np.frombuffer(p.q_least), ids, whole(p.vectors).reshape(len(ids), width), axes, k
-                )
-
-    found = pairs.select("q_ids", "q_least", "q_vectors", "ids", "vectors").mapInPandas(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                keys, ids, query_keys, query_ids = map(whole, (p.keys, p.ids, p.q_keys, p.q_ids))
+                queries, others = (whole(v).reshape(-1, width) for v in (p.q_vectors, p.vectors))
+                for row, column, score in best_in_block(query_keys, queries, np.frombuffer(p.q_least), keys, ids, others, axes, k):
+                    yield pd.DataFrame(
+                        {"query": query_keys[row], "query_id": query_ids[row], "key": keys[column], "vec_id": ids[column], "score": score}
+                    )
+
+    found = pairs.select("q_keys", "q_ids", "q_least", "q_vectors", "keys", "ids", "vectors").mapInPandas(
+        search, "query long, query_id long, key long, vec_id long, score long"
+    )
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "key"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "query_id", "rank", F.when(F.col("key") >= 0, F.col("vec_id")).alias("vec_id"), "score"
+    )

@@ -46,15 +46,15 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, its place there, and its shard after one more is added."""
-    tree = sharding.even_tree(SHARDS)
+    now, grown = sharding.even_tree(SHARDS), sharding.even_tree(SHARDS + 1)
     text = F.coalesce("text", F.lit(""))
     rows = _table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        sharding.shard_of(F.col("doc_id"), tree).alias("shard"),
-        sharding.shard_of(F.col("doc_id"), sharding.with_region(tree)).alias("grown_shard"),
+        sharding.shard_of(F.col("doc_id"), now).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), grown).alias("grown_shard"),
     )
     placed = sharding.numbered(stored(rows), "shard", "doc_id")
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")

@@ -32,10 +32,19 @@ class Leaf:
     weight: float = 1.0
 
 
-def even_tree(shards: int, racks: int = 2, shards_per_rack: int = 2) -> list[Leaf]:
-    """``shards`` equal shards, ``racks * shards_per_rack`` to a region."""
+def even_tree(shards: int, first: int = 8, racks: int = 2, shards_per_rack: int = 2) -> list[Leaf]:
+    """``shards`` equal shards.
+
+    The ``first`` ones stand ``racks * shards_per_rack`` to a region, and each
+    later one in a region of its own.  So the tree of one more shard changes no
+    weight but the new one's, and rows move into the new shard only.  This
+    holds from ``first`` shards on: fewer share regions, whose weights change.
+    """
     per_region = racks * shards_per_rack
-    return [Leaf(f"region{s // per_region}", f"rack{s % per_region // shards_per_rack}", s) for s in range(shards)]
+    tree = [Leaf(f"region{s // per_region}", f"rack{s % per_region // shards_per_rack}", s) for s in range(min(shards, first))]
+    while len(tree) < shards:
+        tree = with_region(tree)
+    return tree
 
 
 def with_region(tree: list[Leaf], weight: float = 1.0) -> list[Leaf]:
