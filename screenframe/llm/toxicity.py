@@ -23,6 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +59,17 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 WORD = re.compile(r"[^\W\d_]+")
 # What a word is cut at: punctuation that can't stand for a letter, and everything but letters.
 CUTS = re.compile(r"(?:[^\w$@]|_)+"), re.compile(r"[\W\d_]+")
-# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
-UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-# Longer runs of letters in other scripts are taken for several words, too.
-LONG_RUN = 24
+# What a part of a word scores less than the same letters as a word of their own:
+# longer words hold letters like an insult's by chance, but rarely the insult itself.
+PART_DISCOUNT = 0.5
 # Letters of long runs that are searched at once.
 STRETCH = 1 << 16
 SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 
 # Scored words remembered by one Python process; beyond it the memory starts anew.
-MEMORY = 1_000_000
-TEXTS_AT_ONCE = 256
+MEMORY = 200_000
+TEXTS_AT_ONCE = 64
+WORDS_AT_ONCE = 2048
 # Longer units are not remembered.
 REMEMBERED = 64
 
@@ -125,7 +126,8 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Model:
     """Weights of hashed subsequences, and the steps from a text's highest word score to a probability.
 
-    ``sizes`` are the lengths of the insults, as they are and with a letter put in.
+    ``sizes`` are the lengths of the insults, as they are and with a letter put
+    in.  ``harmless`` are words of clean training texts that look like insults.
     """
 
     weights: np.ndarray
@@ -133,6 +135,7 @@ class Model:
     slope: float = 1.0
     shift: float = 0.0
     sizes: tuple[int, ...] = ()
+    harmless: frozenset[str] = frozenset()
 
     def words(self, words: list[str]) -> np.ndarray:
         number, feature, value = subsequences(words)
@@ -175,13 +178,13 @@ class Model:
         return highest
 
     def units(self, units: list[str]) -> list[float]:
-        """The highest score of each unit's forms, and of the parts of those that may hold several words."""
-        found = [forms(unit) for unit in units]
+        """The highest score of each unit's forms and their parts; harmless ones score as an empty word."""
+        found = [forms(unit) - self.harmless or {""} for unit in units]
         words = list(set().union(*found))
         scores = dict(zip(words, self.words(words).tolist()))
-        runs = [word for word in words if len(word) > LONG_RUN or UNSPACED.search(word)]
+        runs = [word for word in words if len(word) > min(self.sizes, default=len(word))]
         for run, score in zip(runs, self.within(runs).tolist() if runs else []):
-            scores[run] = max(scores[run], score)
+            scores[run] = max(scores[run], score - PART_DISCOUNT)
         return [max(map(scores.__getitem__, f)) for f in found]
 
     def probability(self, highest: np.ndarray) -> np.ndarray:
@@ -271,7 +274,7 @@ def fit_words(insults: dict[str, int], clean: list[str], landmarks: int = LANDMA
 _scores: dict[int, dict[str, float]] = {}
 
 
-def highest_word(texts: pd.Series, model: Model) -> np.ndarray:
+def highest_word(texts: pa.Array | pd.Series, model: Model) -> np.ndarray:
     """The highest word score of each text; texts without letters score as an empty word."""
     key = hash((model.bias, model.weights[:: 1 << 10].tobytes(), float(model.weights.sum())))
     if key not in _scores or len(_scores[key]) > MEMORY:
@@ -280,10 +283,10 @@ def highest_word(texts: pd.Series, model: Model) -> np.ndarray:
     known = _scores[key]
     found = []
     for first in range(0, len(texts), TEXTS_AT_ONCE):
-        words = [units(text or "") for text in texts.iloc[first : first + TEXTS_AT_ONCE]]
+        words = [units(text or "") for text in texts[first : first + TEXTS_AT_ONCE].tolist()]
         new = list(set().union(*words).difference(known))
-        for start in range(0, len(new), 1 << 14):
-            part = new[start : start + (1 << 14)]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start : start + WORDS_AT_ONCE]
             known.update(zip(part, model.units(part)))
         found += [max(map(known.__getitem__, w), default=known[""]) for w in words]
         for long in filter(lambda w: len(w) > REMEMBERED, new):
@@ -299,14 +302,18 @@ def _examples(texts: DataFrame) -> tuple[dict[str, int], DataFrame]:
     """The insults, with their counts, of labelled ``texts`` (text, toxic), and all words of clean sentences with their counts.
 
     A sentence found in a toxic and in a clean text is clean, and counts once
-    however often it is copied.
+    however often it is copied.  What counts for a stem are the different toxic
+    texts that have it, as one text may repeat its words or their stem.
     """
-    sentences = texts.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+\s*")).alias("sentence"), "toxic")
-    sentences = sentences.groupBy("sentence").agg(F.min("toxic").alias("toxic"))
+    # Every text has one of 64 bits; the bits set for a stem are at most as many as its texts, and enough to tell a few from one.
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(text), 64) as int))")
+    sentences = texts.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+\s*")).alias("sentence"), "toxic", bit.alias("bit"))
+    sentences = sentences.groupBy("sentence").agg(F.min("toxic").alias("toxic"), F.min("bit").alias("bit"))
     joined, apart = (F.split(F.regexp_replace("sentence", r"[^\p{L}\s]", sign), r"\s+") for sign in ("", " "))
     parts = (F.regexp_extract_all("sentence", F.lit(f"(?=([{UNSPACED_SCRIPTS}]{{{n}}}))"), F.lit(1)) for n in PART_LENGTHS)
     word = F.explode(F.array_distinct(F.concat(joined, apart, *parts)))
-    words = stored(sentences.select(word.alias("word"), "toxic").where("word != ''").groupBy("word").agg(F.sum("toxic").alias("k"), F.count("toxic").alias("n")))
+    counts = F.sum("toxic").alias("k"), F.count("toxic").alias("n"), F.bit_or(F.col("bit") * F.col("toxic")).alias("bits")
+    words = stored(sentences.select(word.alias("word"), "toxic", "bit").where("word != ''").groupBy("word").agg(*counts))
     total = sentences.agg(F.avg("toxic")).first()[0]
     clean = words.where("k < n")
     if not total or total == 1:
@@ -314,11 +321,11 @@ def _examples(texts: DataFrame) -> tuple[dict[str, int], DataFrame]:
     stems = F.explode(F.array_distinct(F.array("word", *(F.substring("word", 1, n) for n in STEM_LENGTHS))))
     rate = F.col("k") / F.col("n")
     other = F.when(F.col("k") < F.col("n"), (F.col("n") - F.col("k")) * F.log((1 - rate) / (1 - total))).otherwise(0)
-    evidence = 2 * (F.col("k") * F.log(rate / total) + other)
+    evidence = 2 * (F.least("k", F.bit_count("bits")) * F.log(rate / total) + other)
     telling = (
         words.where(F.length("word") > 1)  # a single character has no subsequence to weigh
-        .select(stems.alias("stem"), "k", "n")
-        .groupBy("stem").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
+        .select(stems.alias("stem"), "k", "n", "bits")
+        .groupBy("stem").agg(F.sum("k").alias("k"), F.sum("n").alias("n"), F.bit_or("bits").alias("bits"))
         .where((F.col("k") > 0) & (rate >= MIN_PURITY)).where(evidence >= MIN_EVIDENCE)
     )
     insults = words.select("word", "k", stems.alias("stem")).join(telling.select("stem"), "stem", "left_semi").groupBy("word").agg(F.max("k").alias("k"))
@@ -330,6 +337,7 @@ def train(labelled: DataFrame) -> Model:
 
     The steps to a probability are fitted on the texts as they stand and on the
     toxic ones with a letter put into their insults, so that these are found too.
+    A text counts once, however often it is copied.
     Null texts and labels are left out.  If the labels point out no insults,
     every text scores close to 0.
     """
@@ -340,29 +348,39 @@ def train(labelled: DataFrame) -> Model:
         return Model(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 1.0, -5.0)
     model = fit_words(insults, sorted(chosen))
     for _ in range(ROUNDS):
-        chosen.update(_first(clean, MAX_EXAMPLES, _highest(F.col("word"), model).desc()))
+        chosen.update(_first(clean, MAX_EXAMPLES, _word_score(F.col("word"), model).desc()))
         model = fit_words(insults, sorted(chosen.difference(insults)))
     known = frozenset(insults)
-    disguise = F.pandas_udf(lambda part: part.map(lambda text: disguised(text, known)), "string")
-    changed = F.when(F.col("toxic") == 1, disguise("text"))
-    seen = texts.select("toxic", _highest(F.col("text"), model).alias("plain"), _highest(changed, model).alias("changed")).toPandas()
+    disguise = F.arrow_udf(lambda part: pa.array([text if text is None else disguised(text, known) for text in part.tolist()], pa.string()), "string")
+    changed = disguise(F.when(F.col("toxic") == 1, F.col("text")))
+    seen = texts.groupBy("text").agg(F.min("toxic").alias("toxic")).select("toxic", _highest(F.col("text"), model).alias("plain"), _highest(changed, model).alias("changed")).toPandas()
     # Toxic texts without a word on the insults' side can't be told from clean ones and would only flatten the steps.
     toxic = seen[(seen["toxic"] == 1) & (seen["plain"] > 0)]
     highest = np.concatenate([seen.loc[seen["toxic"] == 0, "plain"], toxic["plain"], toxic["changed"]])
     slope, shift = _fit(highest[:, None], np.arange(len(highest)) >= (seen["toxic"] == 0).sum(), 1e-4, hinge=False)
-    return Model(model.weights, model.bias, float(slope), float(shift), model.sizes)
+    harmless = frozenset(_first(clean, MAX_EXAMPLES, _word_score(F.col("word"), model).desc())).difference(insults)
+    return Model(model.weights, model.bias, float(slope), float(shift), model.sizes, harmless)
+
+
+def _word_score(word: Column, model: Model) -> Column:
+    @F.arrow_udf("double")
+    def score(words: pa.Array) -> pa.Array:
+        parts = (words[start : start + WORDS_AT_ONCE].tolist() for start in range(0, len(words), WORDS_AT_ONCE))
+        return pa.array(np.concatenate([np.zeros(0), *(model.words(part) for part in parts)]))
+
+    return score(word)
 
 
 def _highest(text: Column, model: Model) -> Column:
-    return F.pandas_udf(lambda texts: pd.Series(highest_word(texts, model)), "double")(text)
+    return F.arrow_udf(lambda texts: pa.array(highest_word(texts, model)), "double")(text)
 
 
 def toxicity(text: Column, model: Model) -> Column:
     """Probability from 0 to 1 that ``text`` is toxic; null and empty texts score as texts without insults."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.probability(highest_word(texts, model)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probability(highest_word(texts, model)))
 
     return score(text)
 
