@@ -197,7 +197,7 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         total = table.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
         return total.rename_columns(["lang", "phrase", "count"]).filter(pc.field("count") >= min_count)
 
-    return packed.groupBy("bucket").applyInArrow(added_up, "lang string, phrase string, count long")
+    return packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(added_up, "lang string, phrase string, count long")
 
 
 def collocations(docs: DataFrame, top: int, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:

@@ -231,8 +231,13 @@ def near_duplicates(
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose id names their component, with all their columns."""
-    key = free_name(docs, "component_key")
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias(key)).distinct()
-    return docs.join(kept, F.coalesce(docs[id_col].cast("string"), F.lit("")) == kept[key], "left_semi")
+    """One row of ``docs`` for each component, with all its columns: the one with the smallest id, null ids last.
+
+    Rows are told apart by a number of their own, so repeated ids and repeated rows are near copies like any other.
+    """
+    key = free_name(docs, "row")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("row"))
+    found = near_duplicates(rows.select(order.alias("place"), F.col(text_col).alias("text")), "place", "text", shingle_words, max_bits)
+    kept = found.where("place.row = component_id.row").select(F.col("place.row").alias(key))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
