@@ -2,6 +2,11 @@
 
 ``run`` writes every stage's result as Parquet to the shared folder and reads
 it back, so a stage that fails can be repeated without the ones before it.
+
+Every stage takes documents with ``doc_id``, ``text``, ``source`` and any other
+columns, whatever their names, and all but the last return the same columns.
+Null texts count as empty.  Null and repeated ids are fine: decisions are made
+on rows.  Texts are never cut, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenframe.llm import byte_bpe, exact_dedup, jobs, mixing, simhash, toxicity
-from screenframe.llm.storage import free_name, stored
+from screenframe.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,21 +30,22 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; texts without words are near copies of each other."""
     return simhash.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix takes it."""
-    size = free_name(docs, "size")
-    mixed = mixing.mix(docs.withColumn(size, mixing.word_count(F.col("text"))), size_col=size)
-    repeats = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return mixed.select(*docs.columns, repeats.alias(free_name(docs, "repeat"))).select(*docs.columns)
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    return mixing.mix(sized).select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
-    return docs.select("doc_id", byte_bpe.encode(F.col("text"), byte_bpe.rank_bytes()).alias("ids"))
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and whether they decode to its text."""
+    ranks = byte_bpe.rank_bytes()
+    encoded = docs.select("doc_id", "text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return encoded.select("doc_id", "ids", (byte_bpe.decode(F.col("ids"), ranks) == text).alias("intact"))
 
 
 STAGES = [
