@@ -70,6 +70,9 @@ SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 MEMORY = 200_000
 TEXTS_AT_ONCE = 64
 WORDS_AT_ONCE = 2048
+# While training, rows of the machine and words of the kernel worked on at once.
+ROWS_AT_ONCE = 4096
+KERNELS_AT_ONCE = 64
 # Longer units are not remembered.
 REMEMBERED = 64
 
@@ -192,11 +195,11 @@ class Model:
 
 
 def _fit(x: np.ndarray, positive: np.ndarray, ridge: float, hinge: bool, count: np.ndarray | float = 1.0) -> np.ndarray:
-    """Weights of a linear machine with a constant last column: squared hinge loss (classes count alike) or logistic loss.
+    """Weights of a linear machine on ``x``, whose last column is 1: squared hinge loss (classes count alike) or logistic loss.
 
     Each row stands for ``count`` examples.
     """
-    x, sign = np.column_stack([x, np.ones(len(x))]), np.where(positive, 1.0, -1.0)
+    sign = np.where(positive, 1.0, -1.0)
     share = np.ones(len(x)) * count
     if hinge:
         share *= np.where(positive, 0.5 / max(share[positive].sum(), 1), 0.5 / max(share[~positive].sum(), 1))
@@ -206,9 +209,13 @@ def _fit(x: np.ndarray, positive: np.ndarray, ridge: float, hinge: bool, count:
     w = np.zeros(x.shape[1])
     for _ in range(50):
         if hinge:
-            open_ = sign * (x @ w) < 1
-            curve, target = share * open_, x.T @ (share * open_ * sign)
-            new = np.linalg.solve((x.T * curve) @ x + penalty, target)
+            open_ = np.flatnonzero(sign * (x @ w) < 1)
+            curve, target = penalty.copy(), np.zeros(len(w))
+            for rows in np.split(open_, range(ROWS_AT_ONCE, len(open_), ROWS_AT_ONCE)):
+                part = x[rows].astype(float)
+                curve += (part.T * share[rows]) @ part
+                target += part.T @ (share[rows] * sign[rows])
+            new = np.linalg.solve(curve, target)
         else:
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             step = np.linalg.solve((x.T * (share * np.maximum(p * (1 - p), 1e-6))) @ x + penalty, x.T @ (share * (p - positive)) + penalty @ w)
@@ -253,18 +260,22 @@ def fit_words(insults: dict[str, int], clean: list[str], landmarks: int = LANDMA
     features, column = np.unique(feature, return_inverse=True)
     of_landmark = np.zeros((len(features), len(chosen)), np.float32)
     np.add.at(of_landmark, (column, number), value)
-    kernel = np.zeros((len(words), len(chosen)), np.float32)
-    for start in range(0, len(words), 512):
-        number, feature, value = subsequences(words[start : start + 512])
+    values, vectors = np.linalg.eigh((of_landmark.T @ of_landmark).astype(float))
+    strong = values > 1e-5 * values.max()
+    whiten = vectors[:, strong] / np.sqrt(values[strong])
+    mapped = np.ones((len(words), whiten.shape[1] + 1), np.float32)
+    for start in range(0, len(words), KERNELS_AT_ONCE):
+        part = words[start : start + KERNELS_AT_ONCE]
+        number, feature, value = subsequences(part)
         at = np.minimum(np.searchsorted(features, feature), len(features) - 1)
         order = np.argsort(number, kind="stable")
         order = order[features[at[order]] == feature[order]]
         found, begin = np.unique(number[order], return_index=True)
-        kernel[start + found] = np.add.reduceat(of_landmark[at[order]] * value[order, None].astype(np.float32), begin)
-    values, vectors = np.linalg.eigh((of_landmark.T @ of_landmark).astype(float))
-    strong = values > 1e-5 * values.max()
-    whiten = vectors[:, strong] / np.sqrt(values[strong])
-    *w, bias = _fit(kernel @ whiten, positive, 1e-5, hinge=True, count=count)
+        kernel = np.zeros((len(part), len(chosen)), np.float32)
+        if len(found):
+            kernel[found] = np.add.reduceat(of_landmark[at[order]] * value[order, None].astype(np.float32), begin)
+        mapped[start : start + len(part), :-1] = kernel @ whiten
+    *w, bias = _fit(mapped, positive, 1e-5, hinge=True, count=count)
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     weights[features] = of_landmark @ (whiten @ w)
     sizes = {len(w) + more for w in insults for more in (0, 1)}
@@ -357,7 +368,7 @@ def train(labelled: DataFrame) -> Model:
     # Toxic texts without a word on the insults' side can't be told from clean ones and would only flatten the steps.
     toxic = seen[(seen["toxic"] == 1) & (seen["plain"] > 0)]
     highest = np.concatenate([seen.loc[seen["toxic"] == 0, "plain"], toxic["plain"], toxic["changed"]])
-    slope, shift = _fit(highest[:, None], np.arange(len(highest)) >= (seen["toxic"] == 0).sum(), 1e-4, hinge=False)
+    slope, shift = _fit(np.column_stack([highest, np.ones(len(highest))]), np.arange(len(highest)) >= (seen["toxic"] == 0).sum(), 1e-4, hinge=False)
     harmless = frozenset(_first(clean, MAX_EXAMPLES, _word_score(F.col("word"), model).desc())).difference(insults)
     return Model(model.weights, model.bias, float(slope), float(shift), model.sizes, harmless)
 
