@@ -58,5 +58,5 @@ def finite_or_null(score: Column) -> Column:
 
 
 def flag_essential(score: Column, threshold: float = ESSENTIAL_THRESHOLD) -> Column:
-    """``score <= threshold``, the bound included; NaN and NULL give false."""
-    return F.coalesce(is_finite(score) & (score <= F.lit(threshold)), F.lit(False))
+    """``score <= threshold``, the bound included; NaN, which is larger than every number, and NULL give false."""
+    return F.coalesce(score <= F.lit(threshold), F.lit(False))
