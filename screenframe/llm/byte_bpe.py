@@ -15,7 +15,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,22 +75,32 @@ def token_ids(text: str, ranks: bytes) -> Iterator[int]:
     yield from chain.from_iterable(map(tokenizer.encode_ordinary, pieces(text[start:])))
 
 
-def encode(text: Column, ranks: bytes) -> Column:
-    """Token ids of ``text`` as little-endian unsigned 32-bit integers; null and empty texts have none."""
+def _encoded(texts: pa.Array, ranks: bytes) -> pa.Array:
+    ids = (np.fromiter(token_ids(text.as_py() or "", ranks), "<u4").tobytes() for text in texts)
+    return pa.array(ids, pa.binary(), size=len(texts))
+
+
+def _decoded(ids: pa.Array, ranks: bytes) -> pa.Array:
+    content = (encoding(ranks).decode_bytes(np.frombuffer(tokens.as_py() or b"", "<u4").tolist()) for tokens in ids)
+    return pa.array(content, pa.binary(), size=len(ids))
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.fromiter(token_ids(t or "", ranks), "<u4").tobytes())
 
-    return ids(text)
+def encode(text: Column, ranks: bytes) -> Column:
+    """Token ids of ``text`` as little-endian unsigned 32-bit integers; null and empty texts have none."""
+    return F.arrow_udf(lambda texts: _encoded(texts, ranks), "binary")(text)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that ``encode`` saw.  They stay bytes: a token may end inside a character."""
+    return F.arrow_udf(lambda tokens: _decoded(tokens, ranks), "binary")(ids)
+
+
+def encode_and_decode(text: Column, ranks: bytes) -> Column:
+    """A struct of ``ids`` and ``decoded``, as ``encode`` and ``decode`` give them, from encoding each text once."""
 
-    @F.pandas_udf("binary")
-    def content(tokens: pd.Series) -> pd.Series:
-        tokenizer = encoding(ranks)
-        return tokens.map(lambda t: tokenizer.decode_bytes(np.frombuffer(t or b"", "<u4").tolist()))
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, ranks)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, ranks)], ["ids", "decoded"])
 
-    return content(ids)
+    return both(text)

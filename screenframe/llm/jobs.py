@@ -101,12 +101,12 @@ def write_and_read_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = byte_bpe.rank_bytes()
-    encoded = _table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    both = byte_bpe.encode_and_decode(F.col("text"), ranks).alias("both")
+    return _table(spark, data_dir, "documents").select("doc_id", both).select("doc_id", "both.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -22,6 +22,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +65,9 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """``fingerprint`` as a signed 64-bit column."""
 
-    @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
 
     return hashed(text)
 
