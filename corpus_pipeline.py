@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian unsigned 32-bit integers, and whether they decode to its text."""
     ranks = byte_bpe.rank_bytes()
-    encoded = docs.select("doc_id", "text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    encoded = docs.select("doc_id", "text", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("both"))
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", "ids", (byte_bpe.decode(F.col("ids"), ranks) == text).alias("intact"))
+    return encoded.select("doc_id", "both.ids", (F.col("both.decoded") == text).alias("intact"))
 
 
 STAGES = [
