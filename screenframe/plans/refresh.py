@@ -7,6 +7,8 @@ to the microsecond: a newer or older time both differ, so a restored copy
 is rebuilt, and a legacy row cut to whole seconds does not match.  The
 ledger is appended only after both rebuilds succeed, so a failed run is
 retried by the next one; with no changed path nothing is rebuilt or written.
+Both tables have a partition for each path, and a run overwrites only those
+of the paths it rebuilds.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 from screenframe.config import GENE_EFFECT, MAX_BROADCAST_ROWS
 from screenframe.operators.enrich import left_join_metadata
 from screenframe.operators.joins import broadcast_if_within, measured_scope
+from screenframe.plans.corrections import file_rows, replace_files, stored_rows, stored_versions
 from screenframe.plans.screen import SCREEN_TABLES_SQL, Screen
-from screenframe.sources import listing, matrix
-from screenframe.sources.store import TableStore
+from screenframe.sources import listing
+from screenframe.sources.store import TableStore, read_parts, write_part
 
 LEDGER_SCHEMA = "path STRING, modification_time TIMESTAMP, length BIGINT, recorded_at TIMESTAMP"
 CHANGED_COLUMNS = ("path", "file_id", "modification_time", "length")
@@ -40,8 +43,9 @@ def refresh(screen: Screen, root: str, given_ledger: DataFrame | None = None) ->
     Returns the changed versions found (and rebuilt) by this run.
     """
     spark = screen.spark
-    ledger_store = TableStore(spark, f"{root}/refresh_ledger")
-    ledger = ledger_store.read(LEDGER_SCHEMA)
+    recorded = read_parts(spark, f"{root}/refresh_ledger", LEDGER_SCHEMA)
+    last = recorded.agg(F.max("part")).first()[0]
+    ledger = recorded.drop("part")
     if given_ledger is not None:
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ledger.schema.fields]
         ledger = given_ledger.select(*typed).unionByName(ledger)
@@ -50,38 +54,35 @@ def refresh(screen: Screen, root: str, given_ledger: DataFrame | None = None) ->
         # What is measured here must not outlive the run: a later one in this session has to see new files.
         with measured_scope():
             _rebuild(screen, root, changed)
-        ledger_store.write(
-            changed.select("path", "modification_time", "length", F.current_timestamp().alias("recorded_at")),
-            mode="append",
-        )
+        entries = changed.select("path", "modification_time", "length", F.current_timestamp().alias("recorded_at"))
+        write_part(entries, f"{root}/refresh_ledger", 0 if last is None else last + 1)
     return changed
 
 
 def _rebuild(screen: Screen, root: str, changed: DataFrame) -> None:
-    """The effect and enriched tables with the ``changed`` versions in place of their paths' earlier rows."""
+    """Replace the effect and enriched rows of the files that changed; those of all other files stay as they are."""
     spark = screen.spark
+    effects, enriched = f"{root}/gene_effects", f"{root}/enriched_gene_effects"
     # Besides the changed versions, build those that the ledger knows but this store lacks.
-    effects_store = TableStore(spark, f"{root}/gene_effects")
-    to_build = listing.current_versions(screen.files, GENE_EFFECT).where(F.col("length") > 0).select("file_id", "path")
-    if effects_store.exists():
-        absent = to_build.join(effects_store.read().select("file_id").distinct(), "file_id", "left_anti")
-        to_build = absent.unionByName(changed.select("file_id", "path")).distinct()
-    changed_files = broadcast_if_within(to_build, MAX_BROADCAST_ROWS)
-    headers = matrix.measured_headers(matrix.file_headers(screen.lines, changed_files))
-    fresh = matrix.effect_rows(matrix.long_cells(matrix.parsed_lines(screen.lines, headers)))
-    if effects_store.exists():
-        listed = listing.distinct_versions(screen.files).select("file_id", "path")
-        kept = (
-            effects_store.read()
-            .join(broadcast_if_within(listed, MAX_BROADCAST_ROWS), "file_id")
-            .join(changed_files.select("path"), "path", "left_anti")
-            .select(*matrix.EFFECT_COLUMNS)
-        )
-        fresh = kept.unionByName(fresh)
-    effects_store.write(fresh)
-
-    enriched = left_join_metadata(effects_store.read(), screen.metadata)
-    TableStore(spark, f"{root}/enriched_gene_effects").write(enriched)
+    current = listing.current_versions(screen.files, GENE_EFFECT).where(F.col("length") > 0).select("file_id", "path")
+    absent = current.join(stored_versions(spark, effects), "file_id", "left_anti")
+    to_build = absent.unionByName(changed.select("file_id", "path")).distinct().checkpoint()
+    replace_files(file_rows(screen.lines, to_build, "screen"), effects)
+
+    # New model sheets concern every file.  Otherwise only the files rebuilt now need new enriched rows,
+    # and those that an earlier run rebuilt but did not get to enrich.
+    sheets = TableStore(spark, f"{root}/model_metadata")
+    stale = stored_versions(spark, effects)
+    if sheets.exists() and _same_rows(sheets.read(), screen.metadata):
+        done = stored_versions(spark, enriched).join(to_build, "file_id", "left_anti")
+        stale = stale.join(done, "file_id", "left_anti")
+    rows = stored_rows(spark, effects).join(broadcast_if_within(stale.select("path_key"), MAX_BROADCAST_ROWS), "path_key", "left_semi")
+    replace_files(left_join_metadata(rows, screen.metadata), enriched)
+    sheets.write(screen.metadata)
+
+
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    return one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
 
 
 # -- jobs over a data folder ---------------------------------------------------

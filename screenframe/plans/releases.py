@@ -17,7 +17,7 @@ from screenframe.functions.cells import parse_cell
 from screenframe.operators.joins import broadcast_if_within
 from screenframe.plans.screen import Screen, both_listings_sql
 from screenframe.sources import matrix
-from screenframe.sources.store import TableStore, table_overwrite
+from screenframe.sources.store import TableStore
 
 
 def released_files(screen: Screen) -> DataFrame:
@@ -77,7 +77,7 @@ def publish(screens: dict[str, Screen], root: str) -> DataFrame:
         return matrix.effect_rows(matrix.long_cells(matrix.parsed_lines(screen.lines, headers)))
 
     effects = reduce(DataFrame.unionByName, (passed(listing, screen) for listing, screen in screens.items()))
-    table_overwrite(effects, TableStore(effects.sparkSession, f"{root}/published_effects"))
+    TableStore(effects.sparkSession, f"{root}/published_effects").write(effects)
     return report
 
 

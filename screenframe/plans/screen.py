@@ -12,9 +12,10 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenframe.config import GENE_EFFECT, MAX_BROADCAST_ROWS, MODEL_SHEET
-from screenframe.operators.joins import broadcast_if_within
+from screenframe.operators.joins import broadcast_if_within, measured_scope
 from screenframe.sources import listing, matrix, sheets
 
 
@@ -192,6 +193,19 @@ class Screen:
         """The effect rows: file_id, model_id, gene_symbol, entrez_id, dependency_score."""
         return matrix.effect_rows(self.cells)
 
+    def lines_id(self) -> str:
+        """A name for the lines of the current score files; new, replaced or late lines change it.
+
+        Only the lines' ids and numbers are read.  Files that came since other
+        jobs of this session listed the folder count too.
+        """
+        self.spark.catalog.refreshByPath(self.data_dir)
+        with measured_scope():
+            current = broadcast_if_within(listing.current_versions(self.files, GENE_EFFECT), MAX_BROADCAST_ROWS)
+            place = F.xxhash64("file_id", "line_no").cast("decimal(38,0)")
+            n, total = matrix.lines_of(self.lines, current).agg(F.count(F.lit(1)), F.sum(place)).first()
+        return f"lines-{n}-{total or 0}"
+
     @cached_property
     def screened(self) -> DataFrame:
         """Accepted lines and effect rows per file and model, counted without exploding cells."""

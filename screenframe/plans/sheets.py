@@ -12,7 +12,7 @@ from screenframe.functions.csv_fields import clean_line, csv_fields
 from screenframe.operators.joins import broadcast_if_within
 from screenframe.plans.screen import Screen, both_listings_sql
 from screenframe.sources import matrix
-from screenframe.sources.store import TableStore, table_overwrite
+from screenframe.sources.store import TableStore
 
 # A sheet without one of these columns is of no use and refused.
 REQUIRED_COLUMNS = ("ModelID", *LINEAGE_COLUMNS)
@@ -65,8 +65,8 @@ def merge(screens: dict[str, Screen], root: str) -> DataFrame:
     refused = reduce(DataFrame.unionByName, layouts.values()).where((F.size("lacks") > 0) | (F.size("repeats") > 0))
     spark = refused.sparkSession
     merged = TableStore(spark, f"{root}/merged_metadata")
-    table_overwrite(reduce(DataFrame.unionByName, (merged_rows(screen, layouts[n]) for n, screen in screens.items())), merged)
-    table_overwrite(refused.select("path", "release", "lacks", "repeats"), TableStore(spark, f"{root}/refused_sheets"))
+    merged.write(reduce(DataFrame.unionByName, (merged_rows(screen, layouts[n]) for n, screen in screens.items())))
+    TableStore(spark, f"{root}/refused_sheets").write(refused.select("path", "release", "lacks", "repeats"))
     return merged.read()
 
 

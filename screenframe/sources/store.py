@@ -1,11 +1,12 @@
-"""Stored tables as immutable versions plus an append-only commit log.
-
-A table lives in a folder.  Every write goes to a new version folder and is
-then recorded by appending one line to ``_commits``.  Readers take the last
-``replace`` commit and the ``append`` commits after it.  Nothing is ever
-deleted, so a failed write leaves the previous version current (the commit
-line is appended only after the data is complete), and a re-executed
-streaming batch that commits the same tag twice is read once.
+"""Stored tables as folders that Spark's own writers and readers handle.
+
+A table that is replaced as a whole gets a new version folder for each write,
+and readers take the newest one that Spark marked as complete.  So a failed
+write leaves the previous contents in place, and a job may read the table it
+is about to replace.
+
+A table that grows step by step has one part folder for each step.  A step
+that is repeated after a failure overwrites its own part and adds nothing.
 """
 
 from __future__ import annotations
@@ -17,94 +18,72 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_LOG_SCHEMA = "version STRING, mode STRING, tag STRING, path STRING, rows BIGINT, committed_at TIMESTAMP"
-
 
 @dataclass(frozen=True)
-class Commit:
-    version: str
-    mode: str
-    tag: str | None
+class Written:
     path: str
     rows: int
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in name order."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_matches(spark, path))
+
+
 class TableStore:
-    """A versioned table at ``root`` in the given format."""
+    """A table at ``root`` that every write replaces as a whole."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
+    def _current(self) -> str | None:
+        complete = _matches(self.spark, f"{self.root}/version-*/_SUCCESS")
+        return complete[-1].rsplit("/", 1)[0] if complete else None
 
-    def write(self, df: DataFrame, mode: str = "replace", tag: str | None = None, **options) -> Commit:
-        """Write ``df`` as a new version and commit it; returns the observed row count.
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def read(self) -> DataFrame:
+        """The current contents."""
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"no complete table at {self.root}")
+        return self.spark.read.format(self.fmt).load(current)
 
-        ``options`` go to the writer (for example ``maxRecordsPerFile``).
+    def write(self, df: DataFrame, **options) -> Written:
+        """Replace the contents; returns the row count observed during the write.
+
+        Other columns or types than the current ones are refused.  ``options``
+        go to the writer (for example ``maxRecordsPerFile``).
         """
-        if mode not in ("replace", "append"):
-            raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/v-{version}"
+        if self.exists():
+            current = self.read().schema
+            if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in df.schema]:
+                raise ValueError(f"schema {df.schema.simpleString()} does not match {current.simpleString()}")
+        path = f"{self.root}/version-{time.time_ns():020d}"
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).mode("errorifexists")
         writer.options(**{k: str(v) for k, v in options.items()}).save(path)
-        rows = int(seen.get["rows"])
-        record = self.spark.createDataFrame(
-            [(version, mode, tag, path, rows)], "version STRING, mode STRING, tag STRING, path STRING, rows BIGINT"
-        ).withColumn("committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("append").json(self.log_path)
-        return Commit(version, mode, tag, path, rows)
-
-    def commits(self) -> list[Commit]:
-        """All commits in version order (the log is small metadata)."""
-        context = self.spark.sparkContext
-        log = context._jvm.org.apache.hadoop.fs.Path(self.log_path)
-        if not log.getFileSystem(context._jsc.hadoopConfiguration()).exists(log):
-            return []
-        rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).orderBy("version").collect()
-        return [Commit(r.version, r.mode, r.tag, r.path, r.rows) for r in rows]
-
-    def live_commits(self) -> list[Commit]:
-        """The commits a reader sees: the last replace and the appends after it, one per tag."""
-        chosen: list[Commit] = []
-        tags: set[str] = set()
-        for c in self.commits():
-            if c.mode == "replace":
-                chosen, tags = [c], set()
-            elif c.tag is None or c.tag not in tags:
-                chosen.append(c)
-            if c.tag is not None:
-                tags.add(c.tag)
-        return chosen
+        return Written(path, int(seen.get["rows"]))
 
-    def exists(self) -> bool:
-        return bool(self.live_commits())
-
-    def has_tag(self, tag: str) -> bool:
-        return any(c.tag == tag for c in self.live_commits())
-
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The current contents; an empty table of ``schema`` when nothing is committed."""
-        live = self.live_commits()
-        if not live:
-            if schema is None:
-                raise FileNotFoundError(f"no committed table at {self.root}")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.format(self.fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load([c.path for c in live])
-
-
-def table_overwrite(df: DataFrame, store: TableStore, check_schema: bool = True) -> Commit:
-    """Replace a stored table; a schema different from the current one is refused."""
-    if check_schema and store.exists():
-        current = store.read().schema
-        if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in df.schema]:
-            raise ValueError(f"schema {df.schema.simpleString()} does not match {current.simpleString()}")
-    return store.write(df, mode="replace")
+
+def write_part(df: DataFrame, root: str, part: int) -> None:
+    """Write one step's rows to the growing table at ``root``, in place of what an earlier try of that step wrote."""
+    df.write.mode("overwrite").parquet(f"{root}/part={part}")
+
+
+def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows of a growing table, with the number of their ``part``; no rows before its first part."""
+    typed = f"{schema}, part BIGINT"
+    if not path_exists(spark, f"{root}/part=*"):
+        return spark.createDataFrame([], typed)
+    return spark.read.schema(typed).parquet(root)

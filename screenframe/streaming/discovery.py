@@ -3,25 +3,28 @@
 The listing is read as a stream; every gene-effect version (file_id) is
 kept once by streaming de-duplication, whose state lives in the query's
 checkpoint, so a version listed twice or again after a restart is not
-seen again.  Each micro-batch is handled by ``foreachBatch`` with batch
-DataFrame code and committed to an append-only store tagged with the batch
-id: a batch re-run after a failure commits under the same tag and is read
-once, which makes the stored outputs exactly-once.
-
-* :func:`stream_releases` keeps a release log of non-empty versions and
-  rebuilds the effect table from the newest release when it changes; a
-  failed rebuild is retried from the log on the next run.
+seen again.  Each micro-batch adds its versions to a stored log.
+
+A version is built from the log, not from the batch: once, as soon as its
+lines are there.  One whose lines come after its listing waits in the log and
+is tried again with every batch and every run.  The lines of a version are
+taken to arrive together.
+
+* :func:`stream_releases` keeps the log of non-empty versions and rebuilds
+  the effect table from the newest release when it changes; a failed rebuild
+  is retried from the log on the next run.
 * :func:`stream_effects_append` appends the long rows (and the quarantine)
   of every version once to an effect history.
 * :func:`stream_file_quality` appends one inventory row per version.
-* :func:`stream_gene_means` keeps per-version partial sums per gene and the
-  current version of every path, so newer versions replace older ones in
-  the means whatever the arrival order.
+* :func:`stream_gene_means` keeps per-version partial sums per gene; the
+  means take those of the latest-listed version of every path, whatever the
+  arrival order.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +35,17 @@ from screenframe.plans.quality import file_inventory_of
 from screenframe.plans.quality import FILE_INVENTORY_SELECT
 from screenframe.plans.screen import ALL_VERSIONS_TABLES_SQL, SCREEN_TABLES_SQL, Screen
 from screenframe.sources import matrix
-from screenframe.sources.listing import LISTING_COLUMNS, read_table
-from screenframe.sources.store import TableStore
+from screenframe.sources.listing import read_table
+from screenframe.sources.store import TableStore, read_parts, write_part
 from screenframe.streaming.sources import run_available, table_stream
 
-RELEASE_SCHEMA = "file_id BIGINT, path STRING, modification_time TIMESTAMP, length BIGINT"
+LISTED_SCHEMA = "file_id BIGINT, path STRING, modification_time TIMESTAMP, length BIGINT, listed_at TIMESTAMP"
+RELEASE_COLUMNS = ("file_id", "path", "modification_time", "length")
 EFFECT_SCHEMA = "file_id BIGINT, model_id STRING, gene_symbol STRING, entrez_id STRING, dependency_score DOUBLE"
-CURRENT_SCHEMA = "path STRING, listed_at TIMESTAMP, file_id BIGINT"
+QUALITY_SCHEMA = (
+    "file_id BIGINT, path STRING, n_genes INT, n_lines BIGINT, n_rejected BIGINT, n_models BIGINT, "
+    "n_cells BIGINT, n_null BIGINT, n_nan BIGINT, has_bom BOOLEAN, crlf BOOLEAN"
+)
 PARTIAL_SCHEMA = "file_id BIGINT, gene_symbol STRING, n_nonnull BIGINT, total DOUBLE, n_nan BIGINT"
 
 
@@ -47,7 +54,7 @@ def version_stream(spark: SparkSession, data_dir: str, non_empty: bool = False)
     stream = table_stream(spark, data_dir, "screen_files").where(F.col("kind") == GENE_EFFECT)
     if non_empty:
         stream = stream.where(F.col("length") > 0)
-    return stream.dropDuplicates(["file_id"]).select(*LISTING_COLUMNS)
+    return stream.dropDuplicates(["file_id"]).select(*RELEASE_COLUMNS, "listed_at")
 
 
 def _versions_effects(lines: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,100 +63,117 @@ def _versions_effects(lines: DataFrame, versions: DataFrame) -> tuple[DataFrame,
     return matrix.effect_rows(matrix.long_cells(parsed)), matrix.rejected_lines(parsed)
 
 
-def _tag(query: str, batch_id: int) -> str:
-    return f"{query}:{batch_id}"
+# -- the log of versions, and building from it ------------------------------------
+
+
+def listed_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that the stream has brought so far."""
+    return read_parts(spark, f"{root}/listed", LISTED_SCHEMA).drop("part")
+
+
+def built_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The versions that were built, with the step (``part``) that did it."""
+    return read_parts(spark, f"{root}/built", "file_id BIGINT")
+
+
+def with_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``versions`` whose lines are there; an empty file has none to wait for."""
+    waiting = broadcast_if_within(versions, MAX_BROADCAST_ROWS)
+    there = lines.select("file_id").join(waiting.select("file_id"), "file_id", "left_semi").distinct()
+    found = waiting.join(there.withColumn("is_there", F.lit(True)), "file_id", "left")
+    return found.where(F.col("is_there") | (F.coalesce("length", F.lit(0)) == 0)).drop("is_there")
 
 
-def _scoped(handle):
-    """Run a batch handler so the sides it measures are released after the batch."""
+def build_waiting(spark: SparkSession, data_dir: str, root: str, build: Callable[[DataFrame, DataFrame, int], None]) -> None:
+    """Call ``build(lines, versions, part)`` for the logged versions that can be built and were not.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    They are marked as built when it has ended.  After a failure the next step
+    has the same number, so that it overwrites what the failed one wrote.
+    """
+    built = built_versions(spark, root)
+    waiting = listed_versions(spark, root).join(built, "file_id", "left_anti")
+    if waiting.isEmpty():
+        return
+    lines = read_table(spark, data_dir, "file_lines")
+    # Fixed here, so that lines arriving meanwhile cannot mark a version that was built without them.
+    ready = with_lines(lines, waiting).checkpoint()
+    if ready.isEmpty():
+        return
+    last = built.agg(F.max("part")).first()[0]
+    part = 0 if last is None else last + 1
+    build(lines, broadcast_if_within(ready, MAX_BROADCAST_ROWS), part)
+    write_part(ready.select("file_id"), f"{root}/built", part)
+
+
+def follow_listing(spark: SparkSession, data_dir: str, root: str, then: Callable[[], None], non_empty: bool = False) -> None:
+    """Log all versions that the listing stream has now; ``then`` runs after each batch, and once when all are logged."""
+
+    def step() -> None:
+        # Sides measured in one step are released, so that the next one sees new files.
         with measured_scope():
-            handle(batch, batch_id)
+            then()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch, f"{root}/listed", batch_id)
+        step()
 
-    return run
+    run_available(version_stream(spark, data_dir, non_empty).writeStream.foreachBatch(handle), f"{root}/_checkpoints/listing")
+    step()
 
 
 # -- releases -------------------------------------------------------------------
 
 
-def rebuild_newest(spark: SparkSession, lines: DataFrame, root: str) -> int | None:
-    """Rebuild the effect table from the newest logged release if it was not built yet.
+def rebuild_newest(spark: SparkSession, data_dir: str, root: str) -> int | None:
+    """Rebuild the effect table from the newest logged release that has its lines.
 
     Newest = latest modification_time, ties to the larger file_id.  Returns
     the file_id rebuilt, or None when the table is already current.
     """
-    log = TableStore(spark, f"{root}/release_log").read(RELEASE_SCHEMA)
-    newest = log.agg(F.max(F.struct("modification_time", "file_id")).alias("n")).first()["n"]
-    if newest is None:
+    log = listed_versions(spark, root).withColumn("age_key", F.struct(F.unix_micros("modification_time").alias("at"), "file_id"))
+    last = log.join(built_versions(spark, root), "file_id", "left_semi").agg(F.max("age_key").alias("k")).first()["k"]
+    newer = log
+    if last is not None:
+        newer = log.where(F.col("age_key") > F.struct(F.lit(last["at"]).cast("long").alias("at"), F.lit(last["file_id"]).cast("long").alias("file_id")))
+    if newer.isEmpty():
         return None
-    built = TableStore(spark, f"{root}/rebuilds")
-    done = built.read("file_id BIGINT").where(F.col("file_id") == newest["file_id"]).limit(1).count()
-    if done:
+    lines = read_table(spark, data_dir, "file_lines")
+    newest = with_lines(lines, newer).agg(F.max("age_key").alias("k")).first()["k"]
+    if newest is None:
         return None
-    version = log.where(F.col("file_id") == newest["file_id"])
+    version = log.where(F.col("file_id") == newest["file_id"]).select("file_id", "path")
     effects, _ = _versions_effects(lines, F.broadcast(version))
     TableStore(spark, f"{root}/gene_effects").write(effects)
-    built.write(spark.createDataFrame([(newest["file_id"],)], "file_id BIGINT"), mode="append")
+    write_part(version.select("file_id"), f"{root}/built", newest["file_id"])
     return newest["file_id"]
 
 
 def stream_releases_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "file_lines")
-    log = TableStore(spark, f"{root}/release_log")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag("releases", batch_id)
-        if not log.has_tag(tag):
-            log.write(batch.select("file_id", "path", "modification_time", "length"), mode="append", tag=tag)
-        rebuild_newest(spark, lines, root)
-
-    stream = version_stream(spark, data_dir, non_empty=True)
-    run_available(stream.writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/releases")
-    rebuild_newest(spark, lines, root)
-    return log.read(RELEASE_SCHEMA)
+    follow_listing(spark, data_dir, root, lambda: rebuild_newest(spark, data_dir, root), non_empty=True)
+    return listed_versions(spark, root).select(*RELEASE_COLUMNS)
 
 
 # -- effect history and quality -------------------------------------------------
 
 
 def stream_effects_append_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "file_lines")
-    history = TableStore(spark, f"{root}/effect_history")
-    quarantine = TableStore(spark, f"{root}/rejected_lines")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag("effects", batch_id)
-        if history.has_tag(tag):
-            return
-        versions = broadcast_if_within(batch.select("file_id", "path"), MAX_BROADCAST_ROWS)
+    def build(lines: DataFrame, versions: DataFrame, part: int) -> None:
         effects, rejected = _versions_effects(lines, versions)
-        quarantine.write(rejected, mode="append", tag=tag)
-        history.write(effects, mode="append", tag=tag)
+        write_part(rejected, f"{root}/rejected_lines", part)
+        write_part(effects, f"{root}/effect_history", part)
 
-    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/effects")
-    return history.read(EFFECT_SCHEMA)
+    follow_listing(spark, data_dir, root, lambda: build_waiting(spark, data_dir, root, build))
+    return read_parts(spark, f"{root}/effect_history", EFFECT_SCHEMA).drop("part")
 
 
 def stream_file_quality_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "file_lines")
-    store = TableStore(spark, f"{root}/file_quality")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag("quality", batch_id)
-        if store.has_tag(tag):
-            return
-        versions = broadcast_if_within(batch.select("file_id", "path"), MAX_BROADCAST_ROWS)
+    def build(lines: DataFrame, versions: DataFrame, part: int) -> None:
         headers = matrix.measured_headers(matrix.file_headers(lines, versions))
         parsed = matrix.parsed_lines(lines, headers)
-        store.write(file_inventory_of(versions, lines, headers, parsed), mode="append", tag=tag)
+        write_part(file_inventory_of(versions.select("file_id", "path"), lines, headers, parsed), f"{root}/file_quality", part)
 
-    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/quality")
-    schema = (
-        "file_id BIGINT, path STRING, n_genes INT, n_lines BIGINT, n_rejected BIGINT, n_models BIGINT, "
-        "n_cells BIGINT, n_null BIGINT, n_nan BIGINT, has_bom BOOLEAN, crlf BOOLEAN"
-    )
-    return store.read(schema)
+    follow_listing(spark, data_dir, root, lambda: build_waiting(spark, data_dir, root, build))
+    return read_parts(spark, f"{root}/file_quality", QUALITY_SCHEMA).drop("part")
 
 
 # -- gene means -------------------------------------------------------------------
@@ -165,10 +189,11 @@ def _gene_partials(effects: DataFrame) -> DataFrame:
 
 
 def current_gene_means(spark: SparkSession, root: str) -> DataFrame:
-    """Per gene over the current version of every path: non-NULL count and mean (NaN if any NaN)."""
-    current = TableStore(spark, f"{root}/current_versions").read(CURRENT_SCHEMA)
-    partials = TableStore(spark, f"{root}/gene_partials").read(PARTIAL_SCHEMA)
-    live = partials.join(broadcast_if_within(current.select("file_id"), MAX_BROADCAST_ROWS), "file_id", "left_semi")
+    """Per gene over the latest-listed built version of every path: non-NULL count and mean (NaN if any NaN)."""
+    built = listed_versions(spark, root).join(built_versions(spark, root), "file_id", "left_semi")
+    current = built.groupBy("path").agg(F.max(F.struct("listed_at", "file_id")).alias("v")).select("v.file_id")
+    partials = read_parts(spark, f"{root}/gene_partials", PARTIAL_SCHEMA)
+    live = partials.join(broadcast_if_within(current, MAX_BROADCAST_ROWS), "file_id", "left_semi")
     sums = live.groupBy("gene_symbol").agg(
         F.sum("n_nonnull").alias("n_nonnull"), F.sum("total").alias("total"), F.sum("n_nan").alias("n_nan")
     )
@@ -180,34 +205,13 @@ def current_gene_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_gene_means_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "file_lines")
-    current_store = TableStore(spark, f"{root}/current_versions")
-    partials = TableStore(spark, f"{root}/gene_partials")
+    def build(lines: DataFrame, versions: DataFrame, part: int) -> None:
+        effects, _ = _versions_effects(lines, versions)
+        write_part(_gene_partials(effects), f"{root}/gene_partials", part)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag("means", batch_id)
-        if current_store.has_tag(tag):
-            return
-        before = current_store.read(CURRENT_SCHEMA)
-        arrived = batch.select("path", "listed_at", "file_id")
-        latest = F.max(F.struct("listed_at", "file_id")).alias("v")
-        after = (
-            before.unionByName(arrived)
-            .groupBy("path")
-            .agg(latest)
-            .select("path", F.col("v.listed_at").alias("listed_at"), F.col("v.file_id").alias("file_id"))
-        )
-        after = after.persist()
-        try:
-            promoted = after.join(before.select("file_id"), "file_id", "left_anti").select("file_id", "path")
-            effects, _ = _versions_effects(lines, broadcast_if_within(promoted, MAX_BROADCAST_ROWS))
-            partials.write(_gene_partials(effects), mode="append", tag=tag)
-            current_store.write(after, mode="replace", tag=tag)
-        finally:
-            after.unpersist()
-
-    run_available(version_stream(spark, data_dir).writeStream.foreachBatch(_scoped(handle)), f"{root}/_checkpoints/means")
-    return current_gene_means(spark, root)
+    follow_listing(spark, data_dir, root, lambda: build_waiting(spark, data_dir, root, build))
+    with measured_scope():  # a later run in this session has to see new versions
+        return current_gene_means(spark, root)
 
 
 # -- jobs over a data folder ---------------------------------------------------

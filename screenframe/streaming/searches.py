@@ -22,7 +22,6 @@ from screenframe.operators.search import RESULT_COLUMNS
 from screenframe.plans.rankings import top_dependencies
 from screenframe.plans.screen import Screen
 from screenframe.plans.searches import SEARCH_GENE_SQL
-from screenframe.sources.matrix import lines_of
 from screenframe.sources.store import TableStore
 from screenframe.streaming.sources import run_available, table_stream
 
@@ -33,15 +32,12 @@ ANSWER_SCHEMA = (
 
 def build_answer_index(screen: Screen, root: str) -> DataFrame:
     """The stored per-gene top-10 answers, built anew when the lines of the current score files are not those indexed."""
-    store = TableStore(screen.spark, f"{root}/answer_index")
-    place = F.xxhash64("file_id", "line_no").cast("decimal(38,0)")
-    lines = lines_of(screen.lines, screen.effect_files).agg(F.count(F.lit(1)), F.sum(place)).first()
-    indexed = f"lines-{lines[0]}-{lines[1]}"
-    if not store.has_tag(indexed):
+    store = TableStore(screen.spark, f"{root}/answer_index/{screen.lines_id()}")
+    if not store.exists():
         top = top_dependencies(screen.effects).select(
             F.col("gene_symbol").alias("term"), "result_rank", "model_id", "entrez_id", "dependency_score", "is_essential"
         )
-        store.write(top, tag=indexed)
+        store.write(top)
     return store.read()
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from screenframe.config import GENE_EFFECT
 from screenframe.operators.learning import kmeans
 from screenframe.operators.reshape import unpivot
+from screenframe.plans.corrections import stored_effects
 from screenframe.plans.quality import lineage_model_counts_of
 from screenframe.plans.refresh import refresh
 from screenframe.plans.screen import Screen
 from screenframe.sources.listing import current_versions
 from screenframe.sources.sheets import infer_types
-from screenframe.sources.store import TableStore
 from screenframe.streaming.sources import run_available, table_stream
 from tests.conftest import data_root, sf0001, spark
 
@@ -58,7 +58,7 @@ def test_refresh_builds_versions_that_the_ledger_knows(spark, sf0001):
     ledger = known.select("path", "modification_time", "length", F.current_timestamp().alias("recorded_at"))
     root = os.path.join(spark.sparkContext.getCheckpointDir(), f"refresh-{uuid.uuid4().hex}")
     assert refresh(screen, root, given_ledger=ledger).count() == 1
-    built = TableStore(spark, f"{root}/gene_effects").read().select("file_id").distinct()
+    built = stored_effects(spark, f"{root}/gene_effects").select("file_id").distinct()
     assert built.exceptAll(screen.effects.select("file_id").distinct()).count() == 0
     assert built.count() == screen.effects.select("file_id").distinct().count()
 

@@ -8,10 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from screenframe.plans import exports, refresh
+from screenframe.plans import exports, refresh, searches
+from screenframe.plans.corrections import stored_effects
 from screenframe.plans.screen import Screen
 from screenframe.sources import jdbc
-from screenframe.sources.store import TableStore, table_overwrite
+from screenframe.sources.store import TableStore, read_parts, write_part
 from screenframe.streaming import discovery
 from screenframe.streaming import searches as stream_searches
 from tests.fixtures import MATRIX, MODELS, listing_row, ts, write_folder
@@ -21,17 +22,24 @@ def _fresh(prefix: str) -> str:
     return tempfile.mkdtemp(prefix=f"screenframe-{prefix}-")
 
 
-def test_store_replace_append_and_tags(spark):
+def test_store_replaces_and_checks_columns(spark):
     store = TableStore(spark, _fresh("store"))
-    assert store.read("x INT").count() == 0
+    assert not store.exists()
     assert store.write(spark.range(3).toDF("x")).rows == 3
     store.write(spark.range(5).toDF("x"))
     assert store.read().count() == 5
-    store.write(spark.range(2).toDF("x"), mode="append", tag="b1")
-    store.write(spark.range(2).toDF("x"), mode="append", tag="b1")
-    assert store.read().count() == 7
     with pytest.raises(ValueError):
-        table_overwrite(spark.range(1).toDF("y"), store)
+        store.write(spark.range(1).toDF("y"))
+    assert store.read().count() == 5
+
+
+def test_repeated_step_adds_nothing(spark):
+    root = _fresh("parts")
+    assert read_parts(spark, root, "x BIGINT").count() == 0
+    write_part(spark.range(5).toDF("x"), root, 0)
+    write_part(spark.range(2).toDF("x"), root, 1)
+    write_part(spark.range(2).toDF("x"), root, 1)
+    assert read_parts(spark, root, "x BIGINT").count() == 7
 
 
 def test_failed_write_keeps_previous_version(spark):
@@ -61,8 +69,8 @@ def test_refresh_rebuilds_once_then_nothing(spark):
     root = _fresh("refresh")
     first = {r.path for r in refresh.refresh(screen, root, screen.ledger).collect()}
     assert first == {"s/a.csv", "s/b.csv"}
-    assert TableStore(spark, f"{root}/gene_effects").read().count() == 32 + 16
-    assert TableStore(spark, f"{root}/enriched_gene_effects").read().count() == 48
+    assert stored_effects(spark, f"{root}/gene_effects").count() == 32 + 16
+    assert stored_effects(spark, f"{root}/enriched_gene_effects").count() == 48
     assert refresh.refresh(screen, root, screen.ledger).count() == 0
 
 
@@ -85,8 +93,40 @@ def test_refresh_failure_leaves_ledger_for_retry(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         refresh.refresh(screen, root, screen.ledger)
     monkeypatch.undo()
-    assert TableStore(spark, f"{root}/refresh_ledger").read(refresh.LEDGER_SCHEMA).count() == 0
+    assert read_parts(spark, f"{root}/refresh_ledger", refresh.LEDGER_SCHEMA).count() == 0
     assert refresh.refresh(screen, root, screen.ledger).count() == 2
+    assert stored_effects(spark, f"{root}/enriched_gene_effects").count() == 48
+
+
+def test_refresh_rewrites_only_the_changed_file(spark):
+    newer = [MATRIX[0], "ACH-000001,-9.5,-2.0,0.125,0.5,-0.25,0.0,0.25,"]
+    files = [
+        (listing_row(1, "s/a.csv", "gene_effect", MATRIX, ts(1), ts(2)), MATRIX),
+        (listing_row(2, "s/b.csv", "gene_effect", MATRIX[:3], ts(1), ts(2)), MATRIX[:3]),
+        (listing_row(9, "m/Model.csv", "model_sheet", MODELS, ts(1), ts(2)), MODELS),
+    ]
+    folder, root = write_folder(files), _fresh("refresh")
+    refresh.refresh(Screen(spark, folder), root)
+    tables = [f"{root}/{name}" for name in ("gene_effects", "enriched_gene_effects")]
+
+    def written_files(table):
+        return {r[0] for r in spark.read.parquet(table).where("file_id = 2").select(F.input_file_name()).distinct().collect()}
+
+    before = [written_files(t) for t in tables]
+    write_folder([*files, (listing_row(3, "s/a.csv", "gene_effect", newer, ts(3), ts(4)), newer)], root=folder)
+    assert [r.file_id for r in refresh.refresh(Screen(spark, folder), root).collect()] == [3]
+    assert [written_files(t) for t in tables] == before
+    lineages = stored_effects(spark, tables[1], ", OncotreeLineage STRING").where("gene_symbol = 'RPL15'")
+    assert sorted((r.file_id, r.dependency_score, r.OncotreeLineage) for r in lineages.collect()) == [
+        (2, -2.5, "Lung"), (2, -2.0, "Skin"), (3, -9.5, "Lung")]
+
+    # A new model sheet reaches the rows of every file once a score file changes.
+    moved = [line.replace("Lung,", "Pleura,") for line in MODELS]
+    again = (listing_row(4, "s/a.csv", "gene_effect", newer, ts(5), ts(6)), newer)
+    write_folder([*files, again, (listing_row(10, "m/Model.csv", "model_sheet", moved, ts(5), ts(6)), moved)], root=folder)
+    refresh.refresh(Screen(spark, folder), root)
+    found = stored_effects(spark, tables[1], ", OncotreeLineage STRING").where("model_id = 'ACH-000001'")
+    assert {(r.file_id, r.OncotreeLineage) for r in found.collect()} == {(2, "Pleura"), (4, "Pleura")}
 
 
 def test_stream_restart_adds_nothing(spark):
@@ -99,6 +139,28 @@ def test_stream_restart_adds_nothing(spark):
     assert sorted(r.file_id for r in releases.collect()) == [1, 2]
 
 
+def test_streams_take_up_lines_that_come_late(spark):
+    early = (listing_row(1, "s/a.csv", "gene_effect", MATRIX, ts(1), ts(2)), MATRIX)
+    listed = listing_row(2, "s/b.csv", "gene_effect", MATRIX[:3], ts(3), ts(4))
+    folder, root = write_folder([early, (listed, [])]), _fresh("late")
+    jobs = {name: getattr(discovery, f"stream_{name}_into") for name in ("effects_append", "file_quality", "gene_means", "releases")}
+
+    def run():
+        return {name: job(spark, folder, f"{root}/{name}").collect() for name, job in jobs.items()}
+
+    first = run()
+    assert len(first["effects_append"]) == 32 and [r.file_id for r in first["file_quality"]] == [1]
+    assert {r.file_id for r in TableStore(spark, f"{root}/releases/gene_effects").read().collect()} == {1}
+    write_folder([early, (listed, MATRIX[:3])], root=folder)
+    for _ in range(2):
+        later = run()
+        assert len(later["effects_append"]) == 48
+        assert sorted(r.file_id for r in later["file_quality"]) == [1, 2]
+        assert {r.gene_symbol: r.n_nonnull for r in later["gene_means"]}["RPL15"] == 6
+        assert sorted(r.file_id for r in later["releases"]) == [1, 2]
+        assert {r.file_id for r in TableStore(spark, f"{root}/releases/gene_effects").read().collect()} == {2}
+
+
 def test_stream_gene_means_prefers_latest_listing(spark):
     newer = [MATRIX[0], MATRIX[1].replace("-2.5", "-4.5")]
     folder = write_folder([
@@ -133,6 +195,15 @@ def test_new_screen_changes_later_answers(spark):
     assert {r.query_id: r.model_id for r in answers} == {1: "ACH-000001", 2: "ACH-000005"}
 
 
+def test_new_screen_changes_what_find_gene_gives(spark):
+    first = (listing_row(1, "s/a.csv", "gene_effect", MATRIX, ts(1), ts(2)), MATRIX)
+    stronger = [",RPL15 (101)", "ACH-000005,-9.5"]
+    folder = write_folder([first])
+    assert searches.find_gene(spark, folder, " rpl15 ").first().model_id == "ACH-000001"
+    write_folder([first, (listing_row(2, "s/b.csv", "gene_effect", stronger, ts(3), ts(4)), stronger)], root=folder)
+    assert searches.find_gene(spark, folder, "RPL15").first().model_id == "ACH-000005"
+
+
 def test_failed_relational_load_can_be_repeated(spark):
     cells = Screen(spark, _refresh_folder(ts(1))).cells
     url = exports.fresh_derby_url()
