@@ -2,15 +2,16 @@
 
 Scalar statistics (count, range, spread, quartiles) are one aggregate each
 and travel to the driver as numbers; the per-value work (binning, kernel
-sums) is a single distributed pass with map-side combining.  The kernel
-density is one pass in which each task adds its values' contributions at
-every grid point with NumPy, so no value is ever paired with the grid in
-rows and only one vector per task reaches the driver.
+sums) works on the distinct scores and their counts, so a score that occurs a
+million times is weighted, not repeated.  The kernel density is one pass in
+which each task adds its values' contributions at the grid points within
+reach with NumPy, so no value is ever paired with the grid in rows.
 """
 
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -24,25 +25,37 @@ from screenframe.operators.quantiles import exact_quantiles
 
 HIST_BINS = 50
 DENSITY_POINTS = 200
+# Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
+KERNEL_REACH = 39.0
 
 
-def finite_scores(df: DataFrame, column: str = "dependency_score") -> DataFrame:
-    """One column ``x``: the finite values of ``column``.
+@contextmanager
+def counted_scores(df: DataFrame, column: str = "dependency_score"):
+    """The finite values of ``column``, each once (``x``) with how often it occurs (``n``).
 
-    Kept (memory, then disk) because every distribution makes several passes
-    over them; a lost executor recomputes its part from lineage.
+    Kept (memory, then disk) inside the block, because every distribution
+    makes several passes over them; a lost executor recomputes its part from
+    lineage.  Scores have few decimals, so the distinct ones are far fewer.
     """
-    return df.select(F.col(column).alias("x")).where(is_finite(F.col("x"))).persist(StorageLevel.MEMORY_AND_DISK)
+    x = F.col(column)
+    counted = df.where(is_finite(x)).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield counted
+    finally:
+        counted.unpersist()
 
 
-def value_stats(values: DataFrame) -> dict:
-    row = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-        F.stddev_samp("x").alias("sd"),
-    ).first()
-    return row.asDict()
+def value_stats(counted: DataFrame) -> tuple[int, float | None, float | None]:
+    """Count, minimum and maximum."""
+    return tuple(counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.min("x"), F.max("x")).first())
+
+
+def sample_deviation(counted: DataFrame, n: int) -> float | None:
+    """The sample standard deviation, from the squared distances to the mean; None for fewer than two values."""
+    if n < 2:
+        return None
+    mean = counted.agg(F.sum(F.col("x") * F.col("n"))).first()[0] / n
+    return math.sqrt(counted.agg(F.sum(F.pow(F.col("x") - F.lit(mean), F.lit(2)) * F.col("n"))).first()[0] / (n - 1))
 
 
 def bin_index(x: Column, lo: float, width: float, k: int) -> Column:
@@ -52,54 +65,40 @@ def bin_index(x: Column, lo: float, width: float, k: int) -> Column:
     return F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(k - 1)).cast("int")
 
 
-def histogram(values: DataFrame, k: int, lo: float, width: float, keys=()) -> DataFrame:
-    """Counts per (keys, bin) for values already in column ``x``; only non-empty bins."""
-    return values.groupBy(*keys, bin_index(F.col("x"), lo, width, k).alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-
-def all_bins(spark, k: int, lo: float, width: float) -> DataFrame:
-    """bin, lo_edge, hi_edge for bins 0..k-1."""
-    b = F.col("id")
-    return spark.range(k).select(
-        b.cast("int").alias("bin"),
-        (F.lit(lo) + b * F.lit(width)).alias("lo_edge"),
-        (F.lit(lo) + (b + 1) * F.lit(width)).alias("hi_edge"),
-    )
+def bin_counts(counted: DataFrame, k: int, lo: float, width: float) -> list[int]:
+    """How many values each of the k bins holds."""
+    found = counted.groupBy(bin_index(F.col("x"), lo, width, k).alias("bin")).agg(F.sum("n").alias("n")).collect()
+    counts = {r["bin"]: r["n"] for r in found}
+    return [counts.get(b, 0) for b in range(k)]
 
 
 def score_histogram(df: DataFrame, k: int = HIST_BINS, column: str = "dependency_score") -> DataFrame:
     """k equal bins over [min, max] of the finite scores, empty bins included; no values, no rows."""
-    values = finite_scores(df, column)
-    st = value_stats(values)
-    spark = df.sparkSession
-    schema = "bin INT, lo_edge DOUBLE, hi_edge DOUBLE, n BIGINT"
-    if st["n"] == 0:
-        return spark.createDataFrame([], schema)
-    lo, hi = float(st["lo"]), float(st["hi"])
-    if lo == hi:
-        return spark.createDataFrame([(0, lo, hi, int(st["n"]))], schema)
-    width = (hi - lo) / k
-    counts = histogram(values, k, lo, width)
-    return all_bins(spark, k, lo, width).join(counts, "bin", "left").select(
-        "bin", "lo_edge", "hi_edge", F.coalesce("n", F.lit(0)).alias("n")
-    )
+    with counted_scores(df, column) as counted:
+        n, lo, hi = value_stats(counted)
+        if n == 0:
+            rows = []
+        elif lo == hi:
+            rows = [(0, lo, hi, n)]
+        else:
+            width = (hi - lo) / k
+            rows = [(b, lo + b * width, lo + (b + 1) * width, c) for b, c in enumerate(bin_counts(counted, k, lo, width))]
+    return df.sparkSession.createDataFrame(rows, "bin INT, lo_edge DOUBLE, hi_edge DOUBLE, n BIGINT")
 
 
 def score_histogram_by(df: DataFrame, key: str, k: int = HIST_BINS, column: str = "dependency_score",
                        bins_from: DataFrame | None = None) -> DataFrame:
     """Histograms per ``key`` value on one shared set of bins (from ``bins_from``, default ``df``)."""
-    source = finite_scores(bins_from if bins_from is not None else df, column)
-    st = value_stats(source)
+    source = bins_from if bins_from is not None else df
+    st = source.where(is_finite(F.col(column))).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     spark = df.sparkSession
-    if st["n"] == 0:
+    if st["lo"] is None:
         return spark.createDataFrame([], f"{key} STRING, bin INT, lo_edge DOUBLE, hi_edge DOUBLE, n BIGINT")
     lo, hi = float(st["lo"]), float(st["hi"])
     width = (hi - lo) / k
     k_eff = 1 if lo == hi else k
     values = df.select(key, F.col(column).alias("x")).where(is_finite(F.col("x")))
-    counts = histogram(values, k_eff, lo, width, keys=[key])
+    counts = values.groupBy(key, bin_index(F.col("x"), lo, width, k_eff).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = values.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(k_eff - 1))).alias("bin"))
     hi_edge = F.lit(hi) if lo == hi else F.lit(lo) + (grid["bin"] + 1) * F.lit(width)
     cond = grid[key].eqNullSafe(counts[key]) & (grid["bin"] == counts["bin"])
@@ -116,45 +115,42 @@ def _kernel_partials(points: list[float], h: float):
     grid = np.asarray(points, dtype="float64")
 
     def run(batches):
-        total, n = np.zeros(len(grid)), 0
+        total = np.zeros(len(grid))
         for pdf in batches:
-            x = pdf["x"].to_numpy(dtype="float64")
-            n += len(x)
+            pdf = pdf.sort_values("x")
+            x, n = pdf["x"].to_numpy(dtype="float64"), pdf["n"].to_numpy(dtype="float64")
+            first = np.searchsorted(x, grid - KERNEL_REACH * h)
+            end = np.searchsorted(x, grid + KERNEL_REACH * h, side="right")
             for i, point in enumerate(grid):
-                z = (point - x) / h
-                total[i] += np.exp(-0.5 * z * z).sum()
-        yield pd.DataFrame({"point": np.arange(len(grid)), "total": total, "n": n})
+                z = (point - x[first[i]:end[i]]) / h
+                total[i] += np.exp(-0.5 * z * z) @ n[first[i]:end[i]]
+        yield pd.DataFrame({"point": np.arange(len(grid)), "total": total})
 
     return run
 
 
-def kernel_sums(values: DataFrame, points: list[float], h: float) -> list[float]:
-    """Mean Gaussian kernel value at each point over all values in column ``x``.
+def kernel_means(counted: DataFrame, n: int, points: list[float]) -> list[float | None]:
+    """The Gaussian kernel density (Scott's bandwidth) of the n values at each point; None where they don't vary.
 
     One pass: every task adds up its batches with NumPy and returns one row
     per point, and Spark adds the rows of all tasks.
     """
-    norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
-    partials = values.select("x").mapInPandas(_kernel_partials(points, h), "point INT, total DOUBLE, n BIGINT")
-    sums = partials.groupBy("point").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()
-    mean = {r["point"]: r["total"] * norm / r["n"] for r in sums if r["n"]}
-    return [mean.get(i) for i in range(len(points))]
+    sd = sample_deviation(counted, n)
+    if not sd:
+        return [None] * len(points)
+    h = sd * n ** (-0.2)
+    partials = counted.mapInPandas(_kernel_partials(points, h), "point INT, total DOUBLE")
+    sums = {r["point"]: r["total"] for r in partials.groupBy("point").agg(F.sum("total").alias("total")).collect()}
+    return [sums[i] / (n * h * math.sqrt(2.0 * math.pi)) for i in range(len(points))]
 
 
 def score_density(df: DataFrame, m: int = DENSITY_POINTS, column: str = "dependency_score") -> DataFrame:
-    """Gaussian kernel density on m even points from min to max, Scott's bandwidth."""
-    values = finite_scores(df, column)
-    st = value_stats(values)
-    spark = df.sparkSession
-    schema = "point INT, grid_x DOUBLE, density DOUBLE"
-    n = int(st["n"])
-    if n < 2 or not st["sd"]:
-        return spark.createDataFrame([], schema)
-    h = float(st["sd"]) * n ** (-0.2)
-    lo, hi = float(st["lo"]), float(st["hi"])
-    grid = [lo + i * (hi - lo) / (m - 1) for i in range(m)]
-    dens = kernel_sums(values, grid, h)
-    return spark.createDataFrame([(i, grid[i], dens[i]) for i in range(m)], schema)
+    """Gaussian kernel density on m even points from min to max; no rows unless the scores vary."""
+    with counted_scores(df, column) as counted:
+        n, lo, hi = value_stats(counted)
+        grid = [] if n < 2 or lo == hi else [lo + i * (hi - lo) / (m - 1) for i in range(m)]
+        rows = list(zip(range(m), grid, kernel_means(counted, n, grid))) if grid else []
+    return df.sparkSession.createDataFrame(rows, "point INT, grid_x DOUBLE, density DOUBLE")
 
 
 def auto_bins(n: int, lo: float, hi: float, q1: float, q3: float) -> tuple[int, float]:
@@ -170,25 +166,14 @@ def auto_bins(n: int, lo: float, hi: float, q1: float, q3: float) -> tuple[int,
 
 def score_distribution(df: DataFrame, column: str = "dependency_score") -> DataFrame:
     """Histogram with automatic bins plus the kernel density at each bin centre."""
-    values = finite_scores(df, column)
-    st = value_stats(values)
-    spark = df.sparkSession
     schema = "bin INT, lo DOUBLE, hi DOUBLE, n BIGINT, density DOUBLE"
-    n = int(st["n"])
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    lo, hi = float(st["lo"]), float(st["hi"])
-    _, (q1, q3) = exact_quantiles(values, "x", [0.25, 0.75])
-    k, width = auto_bins(n, lo, hi, q1, q3)
-    counts = {r["bin"]: r["n"] for r in histogram(values, k, lo, width).collect()}
-    edges = [(lo + b * width, lo + (b + 1) * width if b < k - 1 else hi) for b in range(k)]
-    if width == 0:
-        edges = [(lo, hi)]
-    centres = [(a + b) / 2 for a, b in edges]
-    sd = st["sd"]
-    if n >= 2 and sd:
-        dens = kernel_sums(values, centres, float(sd) * n ** (-0.2))
-    else:
-        dens = [None] * len(centres)
-    rows = [(b, edges[b][0], edges[b][1], int(counts.get(b, 0)), dens[b]) for b in range(len(edges))]
-    return spark.createDataFrame(rows, schema)
+    with counted_scores(df, column) as counted:
+        n, lo, hi = value_stats(counted)
+        if n == 0:
+            return df.sparkSession.createDataFrame([], schema)
+        _, (q1, q3) = exact_quantiles(counted, "x", [0.25, 0.75], counts="n")
+        k, width = auto_bins(n, lo, hi, q1, q3)
+        edges = [(lo + b * width, lo + (b + 1) * width if b < k - 1 else hi) for b in range(k)]
+        density = kernel_means(counted, n, [(a + b) / 2 for a, b in edges])
+        rows = [(b, *edges[b], count, density[b]) for b, count in enumerate(bin_counts(counted, k, lo, width))]
+    return df.sparkSession.createDataFrame(rows, schema)

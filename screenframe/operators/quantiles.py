@@ -11,6 +11,8 @@ ever sees bin counts and bounded bins.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -30,7 +32,7 @@ def _locate(values: DataFrame, ranks: list[int], lo: float, hi: float, below: in
     hist = (
         values.where((x >= F.lit(lo)) & (x <= F.lit(hi)))
         .groupBy(b.alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+        .agg(F.sum("n").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
         .orderBy("b")
         .collect()
     )
@@ -51,8 +53,9 @@ def _select(values: DataFrame, ranks: list[int], lo: float, hi: float, below: in
         return {r: lo for r in ranks}
     if n_range <= fetch_limit:
         x = F.col("x")
-        inside = sorted(r["x"] for r in values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).collect())
-        return {r: float(inside[r - below]) for r in ranks}
+        inside = sorted((r["x"], r["n"]) for r in values.where((x >= F.lit(lo)) & (x <= F.lit(hi))).collect())
+        ends = list(accumulate(n for _, n in inside))
+        return {r: float(inside[bisect_right(ends, r - below)][0]) for r in ranks}
     found: dict[int, float] = {}
     groups: dict[tuple, list[int]] = {}
     for rank, where in _locate(values, ranks, lo, hi, below, bins).items():
@@ -63,19 +66,20 @@ def _select(values: DataFrame, ranks: list[int], lo: float, hi: float, below: in
 
 
 def exact_quantiles(df: DataFrame, column: str, probs, fetch_limit: int = FETCH_LIMIT,
-                    bins: int = BINS) -> tuple[int, list[float | None]]:
+                    bins: int = BINS, counts: str | None = None) -> tuple[int, list[float | None]]:
     """(n, quantiles) of the finite values of ``column`` (NULL, NaN and infinities dropped).
 
     The p-quantile is taken at 0-based position p * (n - 1) of the sorted
-    values, interpolating linearly between neighbours.
+    values, interpolating linearly between neighbours.  ``counts`` names a
+    column that says how often each row's value occurs.
     """
     values = (
-        df.select(F.col(column).cast("double").alias("x"))
+        df.select(F.col(column).cast("double").alias("x"), (F.lit(1) if counts is None else F.col(counts)).cast("long").alias("n"))
         .where(is_finite(F.col("x")))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+        stats = values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
         n = int(stats["n"])
         if n == 0:
             return 0, [None for _ in probs]
