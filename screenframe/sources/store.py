@@ -5,8 +5,11 @@ and readers take the newest one that Spark marked as complete.  So a failed
 write leaves the previous contents in place, and a job may read the table it
 is about to replace.
 
-A table that grows step by step has one part folder for each step.  A step
-that is repeated after a failure overwrites its own part and adds nothing.
+A table that grows has a new part folder for each step.  Once a step has
+written its rows, it records which file versions they are of; rows without
+such a record were left by a failed step, and readers pass over them.
+
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def _matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     return bool(_matches(spark, path))
 
 
@@ -76,14 +79,24 @@ class TableStore:
         return Written(path, int(seen.get["rows"]))
 
 
+def new_part() -> int:
+    """A number for the next step's parts, higher than those of earlier steps."""
+    return time.time_ns()
+
+
 def write_part(df: DataFrame, root: str, part: int) -> None:
-    """Write one step's rows to the growing table at ``root``, in place of what an earlier try of that step wrote."""
-    df.write.mode("overwrite").parquet(f"{root}/part={part}")
+    """Add one step's rows to the growing table at ``root``."""
+    df.write.mode("errorifexists").parquet(f"{root}/part={part}")
 
 
 def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All rows of a growing table, with the number of their ``part``; no rows before its first part."""
     typed = f"{schema}, part BIGINT"
-    if not path_exists(spark, f"{root}/part=*"):
+    if not _matches(spark, f"{root}/part=*"):
         return spark.createDataFrame([], typed)
     return spark.read.schema(typed).parquet(root)
+
+
+def recorded_rows(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``rows`` of a growing table that belong to the recorded ``versions`` (file_id, part)."""
+    return rows.join(versions.select("file_id", "part"), ["file_id", "part"], "left_semi").drop("part")

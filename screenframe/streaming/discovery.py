@@ -36,7 +36,7 @@ from screenframe.plans.quality import FILE_INVENTORY_SELECT
 from screenframe.plans.screen import ALL_VERSIONS_TABLES_SQL, SCREEN_TABLES_SQL, Screen
 from screenframe.sources import matrix
 from screenframe.sources.listing import read_table
-from screenframe.sources.store import TableStore, read_parts, write_part
+from screenframe.sources.store import TableStore, new_part, read_parts, recorded_rows, write_part
 from screenframe.streaming.sources import run_available, table_stream
 
 LISTED_SCHEMA = "file_id BIGINT, path STRING, modification_time TIMESTAMP, length BIGINT, listed_at TIMESTAMP"
@@ -67,8 +67,8 @@ def _versions_effects(lines: DataFrame, versions: DataFrame) -> tuple[DataFrame,
 
 
 def listed_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Every version that the stream has brought so far."""
-    return read_parts(spark, f"{root}/listed", LISTED_SCHEMA).drop("part")
+    """Every version that the stream has brought so far, once, also if a batch was repeated after a failure."""
+    return read_parts(spark, f"{root}/listed", LISTED_SCHEMA).drop("part").dropDuplicates(["file_id"])
 
 
 def built_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +87,8 @@ def with_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
 def build_waiting(spark: SparkSession, data_dir: str, root: str, build: Callable[[DataFrame, DataFrame, int], None]) -> None:
     """Call ``build(lines, versions, part)`` for the logged versions that can be built and were not.
 
-    They are marked as built when it has ended.  After a failure the next step
-    has the same number, so that it overwrites what the failed one wrote.
+    They are recorded as built when it has ended, and readers take only the
+    rows of recorded versions.
     """
     built = built_versions(spark, root)
     waiting = listed_versions(spark, root).join(built, "file_id", "left_anti")
@@ -99,8 +99,7 @@ def build_waiting(spark: SparkSession, data_dir: str, root: str, build: Callable
     ready = with_lines(lines, waiting).checkpoint()
     if ready.isEmpty():
         return
-    last = built.agg(F.max("part")).first()[0]
-    part = 0 if last is None else last + 1
+    part = new_part()
     build(lines, broadcast_if_within(ready, MAX_BROADCAST_ROWS), part)
     write_part(ready.select("file_id"), f"{root}/built", part)
 
@@ -114,7 +113,7 @@ def follow_listing(spark: SparkSession, data_dir: str, root: str, then: Callable
             then()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_part(batch, f"{root}/listed", batch_id)
+        write_part(batch, f"{root}/listed", new_part())
         step()
 
     run_available(version_stream(spark, data_dir, non_empty).writeStream.foreachBatch(handle), f"{root}/_checkpoints/listing")
@@ -144,7 +143,7 @@ def rebuild_newest(spark: SparkSession, data_dir: str, root: str) -> int | None:
     version = log.where(F.col("file_id") == newest["file_id"]).select("file_id", "path")
     effects, _ = _versions_effects(lines, F.broadcast(version))
     TableStore(spark, f"{root}/gene_effects").write(effects)
-    write_part(version.select("file_id"), f"{root}/built", newest["file_id"])
+    write_part(version.select("file_id"), f"{root}/built", new_part())
     return newest["file_id"]
 
 
@@ -163,7 +162,7 @@ def stream_effects_append_into(spark: SparkSession, data_dir: str, root: str) ->
         write_part(effects, f"{root}/effect_history", part)
 
     follow_listing(spark, data_dir, root, lambda: build_waiting(spark, data_dir, root, build))
-    return read_parts(spark, f"{root}/effect_history", EFFECT_SCHEMA).drop("part")
+    return recorded_rows(read_parts(spark, f"{root}/effect_history", EFFECT_SCHEMA), built_versions(spark, root))
 
 
 def stream_file_quality_into(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -173,7 +172,7 @@ def stream_file_quality_into(spark: SparkSession, data_dir: str, root: str) -> D
         write_part(file_inventory_of(versions.select("file_id", "path"), lines, headers, parsed), f"{root}/file_quality", part)
 
     follow_listing(spark, data_dir, root, lambda: build_waiting(spark, data_dir, root, build))
-    return read_parts(spark, f"{root}/file_quality", QUALITY_SCHEMA).drop("part")
+    return recorded_rows(read_parts(spark, f"{root}/file_quality", QUALITY_SCHEMA), built_versions(spark, root))
 
 
 # -- gene means -------------------------------------------------------------------
@@ -192,7 +191,7 @@ def current_gene_means(spark: SparkSession, root: str) -> DataFrame:
     """Per gene over the latest-listed built version of every path: non-NULL count and mean (NaN if any NaN)."""
     built = listed_versions(spark, root).join(built_versions(spark, root), "file_id", "left_semi")
     current = built.groupBy("path").agg(F.max(F.struct("listed_at", "file_id")).alias("v")).select("v.file_id")
-    partials = read_parts(spark, f"{root}/gene_partials", PARTIAL_SCHEMA)
+    partials = recorded_rows(read_parts(spark, f"{root}/gene_partials", PARTIAL_SCHEMA), built_versions(spark, root))
     live = partials.join(broadcast_if_within(current, MAX_BROADCAST_ROWS), "file_id", "left_semi")
     sums = live.groupBy("gene_symbol").agg(
         F.sum("n_nonnull").alias("n_nonnull"), F.sum("total").alias("total"), F.sum("n_nan").alias("n_nan")

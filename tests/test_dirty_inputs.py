@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from screenframe.config import GENE_EFFECT
 from screenframe.operators.learning import kmeans
 from screenframe.operators.reshape import unpivot
-from screenframe.plans.corrections import stored_effects
 from screenframe.plans.quality import lineage_model_counts_of
-from screenframe.plans.refresh import refresh
+from screenframe.plans.refresh import refresh, stored_effects
 from screenframe.plans.screen import Screen
 from screenframe.sources.listing import current_versions
 from screenframe.sources.sheets import infer_types

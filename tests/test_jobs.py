@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenframe.plans import exports, refresh, searches
-from screenframe.plans.corrections import stored_effects
+from screenframe.plans.refresh import stored_effects
 from screenframe.plans.screen import Screen
 from screenframe.sources import jdbc
-from screenframe.sources.store import TableStore, read_parts, write_part
+from screenframe.sources.store import TableStore, read_parts, recorded_rows, write_part
 from screenframe.streaming import discovery
 from screenframe.streaming import searches as stream_searches
 from tests.fixtures import MATRIX, MODELS, listing_row, ts, write_folder
@@ -35,11 +35,11 @@ def test_store_replaces_and_checks_columns(spark):
 
 def test_repeated_step_adds_nothing(spark):
     root = _fresh("parts")
-    assert read_parts(spark, root, "x BIGINT").count() == 0
-    write_part(spark.range(5).toDF("x"), root, 0)
-    write_part(spark.range(2).toDF("x"), root, 1)
-    write_part(spark.range(2).toDF("x"), root, 1)
-    assert read_parts(spark, root, "x BIGINT").count() == 7
+    assert read_parts(spark, root, "file_id BIGINT").count() == 0
+    for part in (1, 2, 3):  # step 2 failed before it recorded its versions, and step 3 repeats it
+        write_part(spark.range(part // 2 * 5, part // 2 * 5 + 5).toDF("file_id"), root, part)
+    recorded = spark.range(5).selectExpr("id AS file_id", "1L AS part").union(spark.range(5, 10).selectExpr("id", "3L"))
+    assert recorded_rows(read_parts(spark, root, "file_id BIGINT"), recorded).count() == 10
 
 
 def test_failed_write_keeps_previous_version(spark):
@@ -110,7 +110,7 @@ def test_refresh_rewrites_only_the_changed_file(spark):
     tables = [f"{root}/{name}" for name in ("gene_effects", "enriched_gene_effects")]
 
     def written_files(table):
-        return {r[0] for r in spark.read.parquet(table).where("file_id = 2").select(F.input_file_name()).distinct().collect()}
+        return {r[0] for r in spark.read.parquet(f"{table}/rows").where("file_id = 2").select(F.input_file_name()).distinct().collect()}
 
     before = [written_files(t) for t in tables]
     write_folder([*files, (listing_row(3, "s/a.csv", "gene_effect", newer, ts(3), ts(4)), newer)], root=folder)
