@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from screenframe.sources.listing import read_table
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the rows of ``data_dir``/``name``.parquet (and of later files of that name)."""
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream of the rows of ``data_dir``/``name``.parquet (and of later files of that name).
+
+    A batch takes all files that are there, so what is done per batch is not repeated for each file.
+    """
     table = read_table(spark, data_dir, name)
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(table.schema)
     if any(f"/{name}.parquet/" in path for path in table.inputFiles()):
         return stream.parquet(f"{data_dir}/{name}.parquet")
     return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
