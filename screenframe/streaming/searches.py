@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from screenframe.functions.terms import normalize_term, term_runs
 from screenframe.operators.joins import measured_scope
 from screenframe.operators.search import RESULT_COLUMNS
-from screenframe.plans.rankings import top_dependencies
+from screenframe.plans.rankings import top_dependencies_of_all
 from screenframe.plans.screen import Screen
 from screenframe.plans.searches import SEARCH_GENE_SQL
 from screenframe.sources.store import TableStore
@@ -34,7 +34,7 @@ def build_answer_index(screen: Screen, root: str) -> DataFrame:
     """The stored per-gene top-10 answers, built anew when the lines of the current score files are not those indexed."""
     store = TableStore(screen.spark, f"{root}/answer_index/{screen.lines_id()}")
     if not store.exists():
-        top = top_dependencies(screen.effects).select(
+        top = top_dependencies_of_all(screen).select(
             F.col("gene_symbol").alias("term"), "result_rank", "model_id", "entrez_id", "dependency_score", "is_essential"
         )
         store.write(top)
