@@ -34,6 +34,7 @@ def test_all_files_are_one_batch(spark, folder):
 
 STREAMS = {
     "stream_file_quality": (discovery.stream_file_quality_into, N_PARTS),
+    "stream_effects_append": (discovery.stream_effects_append_into, N_PARTS),
     "stream_gene_means": (discovery.stream_gene_means_into, 1),
 }
 
