@@ -67,7 +67,7 @@ def essential_count_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score per model and gene from all replicate lines and repeated screens."""
-    return summaries.pair_means(Screen(spark, data_dir).effects).select(
+    return Screen(spark, data_dir).by_model(summaries.pair_means).select(
         "model_id", "gene_symbol", "n_obs", "n_files", "n_finite", "mean_score"
     )
 
