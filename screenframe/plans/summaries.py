@@ -74,7 +74,7 @@ def consolidate_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far replicate measurements of one model and gene disagree."""
-    return summaries.replicate_spread(Screen(spark, data_dir).effects)
+    return Screen(spark, data_dir).by_model(summaries.replicate_spread)
 
 
 def lineage_gene_means(spark: SparkSession, data_dir: str) -> DataFrame:
