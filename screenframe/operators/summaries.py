@@ -51,13 +51,17 @@ def gene_score_summary(effects: DataFrame) -> DataFrame:
     )
 
 
-def model_score_summary(effects: DataFrame, screened: DataFrame) -> DataFrame:
-    """Per model_id: genes, files, rows, NULL and NaN counts, finite min/max/mean/sd.
+def model_score_summary(effects: DataFrame) -> DataFrame:
+    """Per model_id: genes, rows, NULL and NaN counts, finite min/max/mean/sd."""
+    return effects.groupBy("model_id").agg(F.count_distinct("gene_symbol").alias("n_genes"), *_counts(), *_finite_stats())
+
+
+def with_file_counts(scores: DataFrame, screened: DataFrame) -> DataFrame:
+    """Adds n_files to rows per model.
 
     Files are counted on ``screened`` (one row per file and model), as a second
     distinct count over the effect rows would multiply them all.
     """
-    scores = effects.groupBy("model_id").agg(F.count_distinct("gene_symbol").alias("n_genes"), *_counts(), *_finite_stats())
     return scores.join(screened.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_files")), "model_id")
 
 

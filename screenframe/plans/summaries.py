@@ -45,7 +45,7 @@ def gene_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: counts, missing values, range, mean and spread of its scores."""
     screen = Screen(spark, data_dir)
-    s = summaries.model_score_summary(screen.effects, screen.screened)
+    s = summaries.with_file_counts(screen.by_model(summaries.model_score_summary), screen.screened)
     return s.select("model_id", "n_genes", "n_files", "n_rows", "n_null", "n_nan",
                     "min_score", "max_score", "mean_score", "sd_score")
 
