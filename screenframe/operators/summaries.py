@@ -44,11 +44,19 @@ def _counts(score: Column | None = None) -> list[Column]:
     ]
 
 
-def gene_score_summary(effects: DataFrame) -> DataFrame:
-    """Per gene_symbol: models, rows, NULL and NaN counts, finite min/max/mean/sd."""
-    return effects.groupBy("gene_symbol").agg(
-        F.count_distinct("model_id").alias("n_models"), *_counts(), *_finite_stats()
-    )
+def models_per_gene(effects: DataFrame) -> DataFrame:
+    """Per gene_symbol: n_models.  Counts of different models can be added up."""
+    return effects.groupBy("gene_symbol").agg(F.count_distinct("model_id").alias("n_models"))
+
+
+def gene_score_summary(effects: DataFrame, models: DataFrame) -> DataFrame:
+    """Per gene_symbol: models, rows, NULL and NaN counts, finite min/max/mean/sd.
+
+    ``models`` has the rows of ``models_per_gene``, apart because a distinct
+    count over the effect rows would shuffle them all.
+    """
+    scores = effects.groupBy("gene_symbol").agg(*_counts(), *_finite_stats())
+    return scores.join(models.groupBy("gene_symbol").agg(F.sum("n_models").alias("n_models")), "gene_symbol")
 
 
 def model_score_summary(effects: DataFrame) -> DataFrame:

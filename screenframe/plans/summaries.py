@@ -37,7 +37,8 @@ def gene_coverage_of(catalog: DataFrame, files: DataFrame, effects: DataFrame) -
 
 def gene_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene: counts, missing values, range, mean and spread of its scores."""
-    s = summaries.gene_score_summary(Screen(spark, data_dir).effects)
+    screen = Screen(spark, data_dir)
+    s = summaries.gene_score_summary(screen.effects, screen.by_model(summaries.models_per_gene))
     return s.select("gene_symbol", "n_models", "n_rows", "n_null", "n_nan",
                     "min_score", "max_score", "mean_score", "sd_score")
 
