@@ -63,7 +63,7 @@ def essential_fraction_by_lineage(spark: SparkSession, data_dir: str) -> DataFra
 
 def essential_count_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, how many genes it depends on (per-gene mean at or below -1.0)."""
-    return summaries.essential_count_by_model(Screen(spark, data_dir).effects)
+    return Screen(spark, data_dir).by_model(summaries.essential_count_by_model)
 
 
 def consolidate_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
