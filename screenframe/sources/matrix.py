@@ -90,15 +90,13 @@ def measured_headers(headers: DataFrame, limit: int = MAX_BROADCAST_HEADER_CELLS
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Round-robin the lines over the cluster when the scan gives fewer tasks than cores.
+    """Deal the lines out evenly, wherever they are stored.
 
-    A large input already arrives in many splits and is left alone; a small
-    table stored as one row group would otherwise be parsed by one task.
+    One task reads a Parquet row group, and a single one may hold most of a
+    table's text, however many tasks the scan has.  The lines are shuffled as
+    text, before they become many times larger.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    return lines.repartition("file_id", "line_no")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
