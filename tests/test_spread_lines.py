@@ -30,3 +30,10 @@ def test_no_task_parses_most_lines(spark, lines):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(t["count"] for t in tasks) == N_LINES
     assert max(t["count"] for t in tasks) < N_LINES / 2
+
+
+def test_rejected_lines_check_the_cells_once(lines):
+    headers = matrix.measured_headers(matrix.file_headers(lines, lines.select("file_id").distinct()))
+    rejected = matrix.rejected_lines(matrix.parsed_lines(lines, headers))
+    assert sorted(rejected.collect()) == [(1, n, f"M{n}", "bad_cell") for n in range(100, N_LINES + 1, 100)]
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 1
