@@ -73,6 +73,14 @@ def test_corrections_leave_other_files_alone(spark, sf0001, tmp_path):
     assert_same_rows([tuple(r) for r in corrections.stored_effects(spark, folder).select(*columns).collect()], [tuple(r) for r in want])
 
 
+def test_corrections_shuffle_lines_not_scores(spark, sf0001):
+    screen = Screen(spark, sf0001)
+    history = listing.version_history(screen.files.where("kind = 'gene_effect'"))
+    rows = corrections.file_rows(screen.lines, history.where("version = 1"), "screen")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
 def test_minus_infinity_is_essential(spark):
     scores = spark.createDataFrame([(float("-inf"),), (-1.0,), (-0.5,), (float("nan"),), (None,)], "s double")
     assert [r[0] for r in scores.select(flag_essential(F.col("s"))).collect()] == [True, True, False, False, False]
