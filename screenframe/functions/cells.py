@@ -13,10 +13,11 @@ DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 # The value part of a line (after the model id) whose every cell is valid:
 # comma separated cells, each empty, NA, NaN or a decimal number, optionally
-# wrapped in one pair of quotes.  Possessive quantifiers keep it linear.
-_CELL = r"(?:NaN|NA|[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+)?+"
+# wrapped in one pair of quotes.  Possessive quantifiers keep it linear.  Runs
+# of plain decimal fractions, which most cells are, are tried first.
+_CELL = r"(?:[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|NA)?+"
 _QUOTED_OR_BARE = rf'(?:"{_CELL}"|{_CELL})'
-VALUES_PATTERN = rf"^{_QUOTED_OR_BARE}(?:,{_QUOTED_OR_BARE})*+\z"
+VALUES_PATTERN = rf"^(?:(?:-?+\d++\.\d++,)++|{_QUOTED_OR_BARE},)*+{_QUOTED_OR_BARE}\z"
 
 # Cell texts meaning "no value".
 MISSING_TOKENS = ("", "NA")

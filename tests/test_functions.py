@@ -103,3 +103,14 @@ def test_format_result_lines(spark):
     assert lines[0] == "MDL-0000001     | 40417      | 0.0312    "
     assert lines[1] == "M               | 1          | -1.5000    (Essential)"
     assert lines[2] == "MDL-0000001-LONG-ID |            | nan       "
+
+
+def test_values_pattern_accepts_exactly_valid_cells(spark):
+    good = ["", "NA", "NaN", "-0.25", "1.5", "+1.5", "7", "-7", "1.", ".5", "-.5", "1e5", "-1.25E-3", '"0.5"', '""', '"NA"']
+    bad = ["x", "-", ".", "1.5.2", "--1.5", "1.5e", "nan", "1.5 ", " 1.5", "NA1", '"1.5', '1.5"', "0x1", "1.5\n"]
+    places = ["{}", "{},0.5", "0.5,{}", "-0.5,1.25,{},0.5,-2.0"]
+    rows = [(p.format(c), c in good) for c in good + bad for p in places]
+    long = "-0.1234," * 20_000
+    rows += [(long, True), (long + "x", False), ("1.5,", True), (",", True)]
+    cells = spark.createDataFrame(rows, "text string, valid boolean")
+    assert cells.where(F.col("text").rlike(VALUES_PATTERN) != F.col("valid")).collect() == []
